@@ -34,31 +34,34 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank"
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Number every row of ``df`` from 1 in ``order`` without a single-task window.
+def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "position",
+                         group: Sequence[str] = ()) -> DataFrame:
+    """Number every row of ``df`` from 1 in ``order`` (within each ``group``),
+    without a single-task window.
 
-    The rows are range-partitioned and sorted (``orderBy``); within a sorted
-    partition ``monotonically_increasing_id`` is consecutive, and the offset
-    of each partition comes from a tiny per-partition count.  The sorted rows
-    are checkpointed to the shared folder so that both passes see the same
-    partitions, and so that a lost executor does not force a re-sort.
-    ``order`` must end in a unique key.
+    The rows are range-partitioned and sorted by ``group + order``; inside a
+    sorted partition ``monotonically_increasing_id`` is consecutive, so a
+    row's place is the number of rows of its group in earlier partitions plus
+    its distance from the group's first row in its own partition.  Those
+    per-partition figures form a table with one row per (partition, group)
+    piece.  The sorted rows are checkpointed to the shared folder so that
+    every pass sees the same partitions and a lost executor does not force a
+    re-sort.  ``order`` must end in a unique key.
     """
+    group = list(group)
     sorted_df = reliable_checkpoint(
-        df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
+        df.orderBy(*[F.asc(g) for g in group], *order)
+        .withColumn("_rid", F.monotonically_increasing_id())
     )
     with_part = sorted_df.withColumn("_pid", F.shiftrightunsigned("_rid", 33))
-    sizes = with_part.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_pid", "_offset")
-    # One row per partition of the sort: a proven-small broadcast.
-    out = with_part.join(F.broadcast(offsets), "_pid").withColumn(
-        name,
-        F.col("_offset") + F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1)) + F.lit(1),
+    pieces = with_part.groupBy("_pid", *group).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first")
     )
-    return out.drop("_rid", "_pid", "_offset")
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
+        "_pid", *group, "_offset", "_first"
+    )
+    out = with_part.join(offsets, ["_pid", *group]).withColumn(
+        name, F.col("_offset") + (F.col("_rid") - F.col("_first")) + F.lit(1)
+    )
+    return out.drop("_rid", "_pid", "_offset", "_first")
