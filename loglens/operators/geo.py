@@ -27,18 +27,16 @@ MAX_BROADCAST_BUCKET_ROWS = 4_000_000
 def rule_fields(rule_lines: DataFrame) -> DataFrame:
     """Parse ``start|end|start_num|end_num|continent|country|province|city|district|isp|...``.
 
-    Columns: ``rule`` (the line as stored), ``rule_id``, ``n_fields``,
+    Columns: ``rule`` (the line as stored), ``n_fields``,
     ``start_num``, ``end_num`` (null unless integers), ``province``, ``city``,
     ``isp`` (exactly as written, possibly empty or null when missing).
     """
     f = rule_lines.select(
         F.col("value").alias("rule"),
-        F.monotonically_increasing_id().alias("rule_id"),
         split_fields("value", "|").alias("_f"),
     )
     return f.select(
         "rule",
-        "rule_id",
         F.size("_f").alias("n_fields"),
         parse_long(field(F.col("_f"), 2)).alias("start_num"),
         parse_long(field(F.col("_f"), 3)).alias("end_num"),
@@ -141,7 +139,7 @@ def overlapping_pairs(rules: DataFrame, plan: BucketPlan | None = None) -> DataF
     overlap exactly when b's start lies inside a's range, so the pairs are a
     point-in-range lookup of every rule's start: no all-pairs comparison.
     """
-    good = usable_rules(rules)
+    good = usable_rules(rules).withColumn("rule_id", F.monotonically_increasing_id())
     plan = plan or plan_buckets(good)
     pts = good.select(
         F.col("rule_id").alias("b_id"), F.col("start_num").alias("b_start"),
