@@ -16,6 +16,33 @@ from loglens.operators.sessions import sessionize
 from loglens.session import job_dir
 from loglens.sinks.tables import overwrite_partitions
 from loglens.tables import read_table
+from loglens.plans.weblog import _DUCK_HOST, _DUCK_SPLIT_TABS, _DUCK_TIME
+
+# DuckDB reference forms over view url_log.
+CLIENT_SESSIONS_SQL = f"""
+WITH lines AS (SELECT {_DUCK_SPLIT_TABS.format(c='value')} AS f FROM url_log),
+h AS (SELECT f[3] AS client, {_DUCK_TIME.format(c='f[1]')} AS t FROM lines WHERE len(f) >= 3),
+g AS (
+  SELECT client, t,
+         CASE WHEN lag(t) OVER w IS NULL OR epoch_us(t) - epoch_us(lag(t) OVER w) > 1800000000
+              THEN 1 ELSE 0 END AS new
+  FROM h WHERE t IS NOT NULL
+  WINDOW w AS (PARTITION BY client ORDER BY t)
+),
+s AS (SELECT client, t, sum(new) OVER (PARTITION BY client ORDER BY t, new DESC
+                                       ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT client, min(t) AS session_start, max(t) AS session_end, count(*)::BIGINT AS hits
+FROM s GROUP BY client, sid"""
+
+URL_LOG_TYPED_LOAD_SQL = f"""
+WITH lines AS (
+  SELECT {_DUCK_SPLIT_TABS.format(c="regexp_replace(value, '\\r$', '')")} AS f FROM url_log
+),
+t AS (SELECT f, {_DUCK_TIME.format(c='f[1]')} AS t FROM lines WHERE len(f) >= 5)
+SELECT t AS hit_time, f[2] AS url, {_DUCK_HOST.format(c='f[2]')} AS host, f[3] AS client,
+       CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+') THEN TRY_CAST(f[4] AS INTEGER) END AS status,
+       CASE WHEN f[5] <> '-' THEN f[5] END AS referer
+FROM t WHERE t IS NOT NULL"""
 
 
 def _log(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,6 +21,23 @@ toks AS (
 ),
 counts AS (SELECT w AS word, count(*)::BIGINT AS count FROM (SELECT unnest(t) AS w FROM toks) GROUP BY w)"""
 
+WORD_COUNTS_SQL = "WITH " + _TOKENS_SQL + "\nSELECT word, count FROM counts"
+
+LINE_BATCH_WORD_COUNTS_SQL = """
+WITH toks AS (
+  SELECT make_timestamp((epoch_us(arrived_at) // 5000000) * 5000000) AS batch_start,
+         string_split(rtrim(value, ' '), ' ') AS t
+  FROM text_lines WHERE value = '' OR rtrim(value, ' ') <> ''
+)
+SELECT batch_start, w AS word, count(*)::BIGINT AS count
+FROM (SELECT batch_start, unnest(t) AS w FROM toks) GROUP BY batch_start, w"""
+
+TOUCHED_WORD_TOTALS_SQL = """
+WITH c AS (""" + LINE_BATCH_WORD_COUNTS_SQL + """)
+SELECT batch_start, word,
+       sum(count) OVER (PARTITION BY word ORDER BY batch_start ROWS UNBOUNDED PRECEDING)::BIGINT AS total
+FROM c"""
+
 LINE_TOKENS_SQL = "WITH " + _TOKENS_SQL + """
 SELECT arrived_at, (unnest(range(len(t))))::INTEGER AS idx, unnest(t) AS token FROM toks"""
 

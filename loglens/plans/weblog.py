@@ -177,3 +177,39 @@ def host_error_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def referral_host_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.referral_host_edges(url_log(spark, base_dir))
+
+
+# A valid UTC time written yyyyMMddHHmmss, in DuckDB (null otherwise).
+_DUCK_TIME = ("CASE WHEN regexp_full_match({c}, '[0-9]{{14}}') AND substr({c}, 13, 2) < '60' "
+              "THEN try_strptime({c}, '%Y%m%d%H%M%S') END")
+_DUCK_HOST = ("CASE WHEN regexp_matches({c}, '^[A-Za-z][A-Za-z0-9+.-]*://') THEN "
+              "regexp_extract({c}, '^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#]*@)?([^/?#:]*)', 1) END")
+_DUCK_SPLIT_TABS = ("CASE WHEN rtrim({c}, chr(9)) = '' AND {c} <> '' THEN []::VARCHAR[] "
+                    "ELSE string_split(rtrim({c}, chr(9)), chr(9)) END")
+
+DAILY_HOST_HITS_SQL = f"""
+WITH lines AS (SELECT {_DUCK_SPLIT_TABS.format(c='value')} AS f FROM url_log),
+t AS (SELECT {_DUCK_TIME.format(c='f[1]')} AS t, f[2] AS url FROM lines WHERE len(f) >= 2),
+h AS (SELECT CAST(t AS DATE) AS day, {_DUCK_HOST.format(c='url')} AS host FROM t WHERE t IS NOT NULL)
+SELECT day, host, count(*)::BIGINT AS hits FROM h WHERE host IS NOT NULL GROUP BY day, host"""
+
+HOST_ERROR_RATES_SQL = f"""
+WITH lines AS (SELECT {_DUCK_SPLIT_TABS.format(c='value')} AS f FROM url_log),
+h AS (
+  SELECT {_DUCK_HOST.format(c='f[2]')} AS host,
+         CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+') THEN TRY_CAST(f[4] AS BIGINT) END AS status
+  FROM lines WHERE len(f) >= 2
+)
+SELECT host, count(*)::BIGINT AS hits,
+       count(*) FILTER (WHERE status BETWEEN 400 AND 599)::BIGINT AS errors,
+       (count(*) FILTER (WHERE status BETWEEN 400 AND 599))::DOUBLE / count(*) AS error_rate
+FROM h WHERE host IS NOT NULL GROUP BY host"""
+
+REFERRAL_HOST_EDGES_SQL = f"""
+WITH lines AS (
+  SELECT {_DUCK_SPLIT_TABS.format(c="regexp_replace(value, '\\r$', '')")} AS f FROM url_log
+),
+p AS (SELECT {_DUCK_HOST.format(c='f[5]')} AS from_host, {_DUCK_HOST.format(c='f[2]')} AS to_host
+      FROM lines)
+SELECT from_host, to_host, count(*)::BIGINT AS hits FROM p
+WHERE from_host IS NOT NULL AND to_host IS NOT NULL GROUP BY from_host, to_host"""
