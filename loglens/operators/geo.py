@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from loglens.functions import field, ip_to_long, parse_long, split_fields
 
-# Candidate bucket widths, as bit shifts of the address number.
-_SHIFTS = (0, 4, 8, 12, 16, 20, 24, 28, 32, 40, 48, 56, 62)
 # Exploded rule rows above which the bucketed table is not broadcast.
 MAX_BROADCAST_BUCKET_ROWS = 4_000_000
 
@@ -84,26 +82,39 @@ class BucketPlan:
     rules: int
 
 
-def plan_buckets(rules: DataFrame, budget: int | None = None) -> BucketPlan:
-    """Pick the narrowest bucket width whose exploded rule table fits the budget.
+def _shift_for(n: int, width: float, budget: int | None) -> BucketPlan:
+    """Narrowest bucket width whose exploded table provably fits the budget.
 
-    One aggregate over the (small) rule table gives, for every candidate
-    width, the number of (rule, bucket) rows.  The default budget is
-    max(64 x rules, 65536) rows.
+    A rule of ``w`` addresses touches at most ``w / 2**k + 2`` buckets of
+    ``2**k`` addresses, so ``width / 2**k + 2n`` bounds the exploded rows.
+    The default budget is max(64 x rules, 65536).
     """
-    s, e = F.col("start_num"), F.col("end_num")
-    aggs = [
-        F.sum(F.shiftright(e, k).cast("double") - F.shiftright(s, k).cast("double") + 1).alias(f"s{k}")
-        for k in _SHIFTS
-    ]
-    row = usable_rules(rules).agg(F.count(F.lit(1)).alias("n"), *aggs).first()
-    n = row["n"]
     limit = budget if budget is not None else max(64 * n, 1 << 16)
-    for k in _SHIFTS:
-        total = row[f"s{k}"] or 0
-        if total <= limit:
-            return BucketPlan(k, int(total), n)
-    return BucketPlan(_SHIFTS[-1], int(row[f"s{_SHIFTS[-1]}"] or 0), n)
+    for k in range(0, 64):
+        bound = width / float(1 << k) + 2 * n
+        if bound <= limit or k == 63:
+            return BucketPlan(k, int(bound), n)
+    raise AssertionError("unreachable")
+
+
+def _rule_profile(rules: DataFrame, min_fields: int = 0):
+    """One aggregate: usable rule count, their total width, and defect counts."""
+    s, e = F.col("start_num"), F.col("end_num")
+    usable = s.isNotNull() & e.isNotNull() & (s <= e)
+    return rules.agg(
+        F.count(F.when(usable, 1)).alias("n"),
+        F.sum(F.when(usable, e.cast("double") - s.cast("double"))).alias("width"),
+        F.count(F.when(F.col("n_fields") < min_fields, 1)).alias("short")
+        if "n_fields" in rules.columns else F.lit(0).alias("short"),
+        F.count(F.when(s.isNull() | e.isNull(), 1)).alias("bounds"),
+        F.count(F.when(s > e, 1)).alias("reversed"),
+    ).first()
+
+
+def plan_buckets(rules: DataFrame, budget: int | None = None) -> BucketPlan:
+    """Pick the bucket width for ``rules`` from one small aggregate."""
+    row = _rule_profile(rules)
+    return _shift_for(row["n"], row["width"] or 0.0, budget)
 
 
 def bucketed_rules(rules: DataFrame, plan: BucketPlan) -> DataFrame:
@@ -165,20 +176,17 @@ def validate_rules(rules: DataFrame, min_fields: int = 7) -> BucketPlan:
     """Fail on malformed lines, reversed bounds or overlapping ranges.
 
     ``min_fields`` is the number of fields a line needs (7 up to the
-    province, 10 up to the network provider).  Returns the bucket plan, to be
-    reused by the lookups that follow.
+    province, 10 up to the network provider).  One aggregate checks the
+    lines and sizes the buckets; one lookup looks for an overlap.  Returns
+    the bucket plan, to be reused by the lookups that follow.
     """
-    bad = rules.select(
-        F.count(F.when(F.col("n_fields") < min_fields, 1)).alias("short"),
-        F.count(F.when(F.col("start_num").isNull() | F.col("end_num").isNull(), 1)).alias("bounds"),
-        F.count(F.when(F.col("start_num") > F.col("end_num"), 1)).alias("reversed"),
-    ).first()
+    bad = _rule_profile(rules, min_fields)
     if bad["short"] or bad["bounds"] or bad["reversed"]:
         raise RuleTableError(
             f"malformed rule lines: {bad['short']} short, {bad['bounds']} without integer "
             f"bounds, {bad['reversed']} with start above end"
         )
-    plan = plan_buckets(rules)
+    plan = _shift_for(bad["n"], bad["width"] or 0.0, None)
     if overlapping_pairs(rules, plan).limit(1).count():
         raise RuleTableError("two rules share at least one address")
     return plan
@@ -194,10 +202,12 @@ def matched_counts(access: DataFrame, rules: DataFrame, keys: list[str],
     plus ``distinct_addresses``.
     """
     request_keys = request_keys or []
+    # Count first, filter after: the aggregate stops the status test from
+    # being pushed below it, so each address is parsed once.
     per_addr = (
-        access.where(F.col("status") == "ok")
-        .groupBy("ip_num", *request_keys)
+        access.groupBy("status", "ip_num", *request_keys)
         .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("status") == "ok")
     )
     j = range_lookup(per_addr, rules, "ip_num", "inner", plan)
     return j.groupBy(*keys, *request_keys).agg(

@@ -63,14 +63,16 @@ def parse_records(records: DataFrame, keep: Sequence[str] = ("topic", "partition
 def good_records(records: DataFrame, keep: Sequence[str] = ("timestamp",), dedup: bool = True) -> DataFrame:
     """Parsed good records, each (topic, partition, offset) once.
 
+    Records are parsed once, deduplicated, and only then filtered on their
+    parse outcome: the deduplication (an aggregate) keeps the optimizer from
+    pushing the filter below the parsing and evaluating the parse twice.
     Only the columns needed downstream travel through the dedup shuffle.
     """
     cols = list(dict.fromkeys(["topic", "partition", "offset", *keep]))
     parsed = parse_records(records.where(F.col("value").isNotNull()), cols)
-    good = parsed.where(F.col("reason").isNull())
     if dedup:
-        good = dedup_records(good)
-    return good.select(*keep, "event", "ip", *MEASURE_NAMES)
+        parsed = dedup_records(parsed)
+    return parsed.where(F.col("reason").isNull()).select(*keep, "event", "ip", *MEASURE_NAMES)
 
 
 def measure_sums(cols: Sequence[str] = MEASURE_NAMES) -> list[Column]:

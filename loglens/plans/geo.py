@@ -171,8 +171,8 @@ def province_distinct_clients(spark: SparkSession, base_dir: str) -> DataFrame:
 def unmatched_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Well-formed address numbers that no rule holds, with their request counts."""
     per_addr = (
-        _access(spark, base_dir).where(F.col("status") == "ok")
-        .groupBy("ip_num").agg(F.count(F.lit(1)).alias("requests"))
+        _access(spark, base_dir).groupBy("status", "ip_num").agg(F.count(F.lit(1)).alias("requests"))
+        .where(F.col("status") == "ok")
     )
     rules = _rules(spark, base_dir).select("start_num", "end_num")
     return G.range_lookup(per_addr, rules, "ip_num", "left_anti").select("ip_num", "requests")
@@ -248,7 +248,6 @@ def province_requests_load(spark: SparkSession, base_dir: str, table_path: str |
     """
     table_path = table_path or job_dir(spark, "location_info")
     rows, _ = _load_counts(spark, base_dir, access_date)
-    rows = reliable_checkpoint(rows)
     rows.write.mode("append").partitionBy("access_date").parquet(table_path)
     return rows
 
