@@ -273,3 +273,21 @@ def location_info_merge(spark: SparkSession, base_dir: str, table_path: str | No
     overwrite_partitions(rows, table_path, ["access_date"])
     out = spark.read.parquet(table_path).where(F.col("access_date") == F.lit(day))
     return out.select("location", "counts", "access_date")
+
+
+ACCESS_LINE_STATUS_SQL = "WITH " + _GEO_SQL + """
+SELECT kind, count(*)::BIGINT AS lines FROM (
+  SELECT CASE WHEN len(f) < 2 THEN 'missing_address' ELSE 'x' END AS kind FROM acc_f WHERE len(f) < 2
+  UNION ALL
+  SELECT CASE WHEN ip_num IS NULL THEN 'malformed_address'
+              WHEN EXISTS (SELECT 1 FROM rules WHERE acc.ip_num BETWEEN rules.s AND rules.e) THEN 'matched'
+              ELSE 'unmatched' END FROM acc
+) GROUP BY kind"""
+
+
+def access_line_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``kind, lines``: access-log lines that the geolocation load counts
+    (``matched``) or leaves out (``unmatched``, ``missing_address``,
+    ``malformed_address``), from the same single pass as the load."""
+    _, stats = _load_counts(spark, base_dir, None)
+    return stats.select("kind", F.col("lines").cast("bigint").alias("lines"))

@@ -44,11 +44,12 @@ CASES = {
     "word_count_rarest_first": (text.word_count_rarest_first, text.WORD_COUNT_RAREST_FIRST_SQL),
     "top_words": (text.top_words, text.TOP_WORDS_SQL),
     "document_word_counts": (text.document_word_counts, text.DOCUMENT_WORD_COUNTS_SQL),
+    "access_line_status": (geo.access_line_status, geo.ACCESS_LINE_STATUS_SQL),
 }
 
 
 # Loads that must refuse a rule table with overlapping ranges.
-VALIDATING = {"province_requests_load", "location_info_merge"}
+VALIDATING = {"province_requests_load", "location_info_merge", "access_line_status"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -132,3 +132,20 @@ def test_sums_do_not_wrap(spark):
 
     df = spark.createDataFrame([("e", "ip", 2147483647), ("e", "ip", 1)], "event string, ip string, up_bytes long")
     assert T.totals(df, ["event", "ip"], ["up_bytes"]).first().up_bytes == 2147483648
+
+
+def test_quarantine_reasons(spark, folder):
+    from collections import Counter
+
+    df = brute.dedup_ids(brute.read(folder, "traffic_feed"))
+    reasons = Counter()
+    for r in df.itertuples(index=False):
+        if r.value is None:
+            reasons["null_value"] += 1
+            continue
+        f = brute.java_split(bytes(r.value).decode("utf-8", "replace"), ",")
+        if len(f) < 18:
+            reasons["too_few_fields"] += 1
+        elif brute.parse_traffic(r.value) is None:
+            reasons["bad_number"] += 1
+    assert_same_bag(traffic.traffic_quarantine_reasons(spark, folder).collect(), list(reasons.items()))
