@@ -16,11 +16,14 @@ RECORD_ID = ["topic", "partition", "offset"]
 def dedup_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset): redelivered copies removed.
 
-    Copies of a record are identical, so any one of them is kept.  The
-    shuffle is on the record id, which is spread evenly whatever the skew of
-    the payload's keys.
+    Rows that share a record id are copies of one record, identical in every
+    column (and so in every column derived from them), so removing duplicate
+    rows leaves each id once.  Written as ``distinct`` it plans as a hash
+    aggregate with a map-side pass that drops nearby copies before the
+    shuffle; the rows spread over the shuffle by their whole content, which
+    includes the evenly spread record id, whatever the skew of the payload.
     """
-    return records.dropDuplicates(RECORD_ID)
+    return records.distinct()
 
 
 def subscribed(records: DataFrame, topics: Sequence[str] | str | None) -> DataFrame:
@@ -46,4 +49,4 @@ def event_text(events: DataFrame) -> DataFrame:
 
 def dedup_events(events: DataFrame) -> DataFrame:
     """Distinct (agent, landed_at, body); bodies compared byte for byte."""
-    return events.dropDuplicates(["agent", "landed_at", "body"])
+    return events.select("agent", "landed_at", "body").distinct()
