@@ -8,6 +8,7 @@ district|isp|...``.  Every function takes ``(spark, base_dir)``.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from loglens.session import job_dir, reliable_checkpoint
 from loglens.sinks.tables import overwrite_partitions
 from loglens.tables import read_table
 
+log = logging.getLogger("loglens")
+
 # DuckDB forms, over views access_log and ip_rules.  ``acc`` parses requests,
 # ``rules`` the range table (integer bounds only).
 _GEO_SQL = """
@@ -247,8 +250,10 @@ def province_requests_load(spark: SparkSession, base_dir: str, table_path: str |
     form.  Returns this run's rows.
     """
     table_path = table_path or job_dir(spark, "location_info")
-    rows, _ = _load_counts(spark, base_dir, access_date)
+    rows, stats = _load_counts(spark, base_dir, access_date)
     rows.write.mode("append").partitionBy("access_date").parquet(table_path)
+    log.info("location_info load, lines by kind: %s",
+             {r["kind"]: int(r["lines"]) for r in stats.collect()})
     return rows
 
 

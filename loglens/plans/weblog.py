@@ -8,11 +8,15 @@ files put them in a fresh folder under the session's checkpoint root.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.functions import url_host
 from loglens.operators import weblog as W
-from loglens.session import job_dir
+from loglens.operators.ranking import top_n_per_group
+from loglens.session import job_dir, reliable_checkpoint
 from loglens.sinks.files import write_per_key_tuple_text
 from loglens.tables import read_table
 
@@ -97,10 +101,34 @@ SELECT p.prefix, coalesce(sum(m.hits), 0)::BIGINT AS hits, count(m.url)::BIGINT
 FROM p LEFT JOIN m ON p.prefix = m.prefix GROUP BY p.prefix"""
 
 
+log = logging.getLogger("loglens")
+
+
 def url_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "url_log")
 
 
+def counted_host_url_hits(lines: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """``host, url, hits`` plus the counts of lines skipped on the way.
+
+    Lines are counted per URL field (null when a line has none) and the
+    counts are checkpointed, so one scan of the log gives both the report's
+    input and the numbers of lines without a URL and of lines whose URL has
+    no host.
+    """
+    per_url = W.log_fields(lines).groupBy(F.get("fields", 1).alias("url")).agg(
+        F.count(F.lit(1)).alias("hits"))
+    counted = reliable_checkpoint(per_url.withColumn("host", url_host("url")))
+    r = counted.agg(
+        F.sum(F.when(F.col("url").isNull(), F.col("hits")).otherwise(0)).alias("no_url"),
+        F.sum(F.when(F.col("url").isNotNull() & F.col("host").isNull(), F.col("hits")).otherwise(0))
+        .alias("no_host"),
+    ).first()
+    stats = {"lines_without_url": int(r["no_url"] or 0), "urls_without_host": int(r["no_host"] or 0)}
+    log.info("url report skipped lines: %s", stats)
+    return counted.where(F.col("host").isNotNull()).select("host", "url", "hits"), stats
+
+
 def url_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hits per exact URL string."""
     return W.url_hits(url_log(spark, base_dir))
@@ -112,7 +140,9 @@ def distinct_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def url_host_parse(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every line's URL with its host (null when the URL has none)."""
+    """Every line's URL with its host (null when the URL has none); the
+    lines without a URL and the URLs without a host are counted and logged."""
+    log.info("url host parse: %s", url_host_parse_stats(spark, base_dir))
     return W.url_with_host(url_log(spark, base_dir))
 
 
@@ -121,7 +151,7 @@ def url_host_parse_stats(spark: SparkSession, base_dir: str) -> dict[str, int]:
     f = W.log_fields(url_log(spark, base_dir)).select(F.get("fields", 1).alias("url"))
     r = f.select(
         F.count(F.when(F.col("url").isNull(), 1)).alias("no_url"),
-        F.count(F.when(F.col("url").isNotNull() & W.url_host("url").isNull(), 1)).alias("no_host"),
+        F.count(F.when(F.col("url").isNotNull() & url_host("url").isNull(), 1)).alias("no_host"),
     ).first()
     return {"lines_without_url": r["no_url"], "urls_without_host": r["no_host"]}
 
@@ -143,9 +173,21 @@ def top_urls_per_host(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.top_urls_per_host(url_log(spark, base_dir), 3)
 
 
+def host_top_url_report(spark: SparkSession, lines: DataFrame, n: int = 3) -> tuple[DataFrame, dict[str, int]]:
+    """The whole URL report over a DataFrame of log lines (``value``): each
+    host's ``n`` most visited URLs as an ordered list, and the counts of
+    lines skipped for lacking a URL or a host."""
+    hits, stats = counted_host_url_hits(lines)
+    top = top_n_per_group(hits, ["host"], [F.desc("hits"), F.asc("url")], n)
+    top = top.select("host", F.col("rank").cast("int").alias("rank"), "url", "hits")
+    return W.host_url_lists(top), stats
+
+
 def host_top_url_lists(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each host with its three most visited URLs as an ordered list."""
-    return W.host_url_lists(W.top_urls_per_host(url_log(spark, base_dir), 3))
+    """Each host with its three most visited URLs as an ordered list (lines
+    without a URL or host are counted and logged)."""
+    report, _ = host_top_url_report(spark, url_log(spark, base_dir), 3)
+    return report
 
 
 def host_top_url_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
