@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions import field, parse_int, parse_long, split_fields, strip_control
+from loglens.functions import field, split_fields
+from loglens.operators.records import load_delimited
 from loglens.operators.ranking import with_global_position
 
 
+# The person line layout: position, column, type.
+PERSON_LAYOUT = [(0, "id", "bigint"), (1, "name", "trimmed"), (2, "age", "int")]
+
+
 def parse_person_lines(lines: DataFrame) -> DataFrame:
     """``id bigint, name string, age int, value, reason``.
 
@@ -18,19 +23,8 @@ def parse_person_lines(lines: DataFrame) -> DataFrame:
     U+0020.  ``reason`` is null for good lines, else ``short_line``,
     ``bad_id`` or ``bad_age``.
     """
-    f = lines.withColumn("_f", split_fields("value", " "))
-    pid = parse_long(field(F.col("_f"), 0))
-    age = parse_int(field(F.col("_f"), 2))
-    return f.select(
-        pid.alias("id"),
-        strip_control(field(F.col("_f"), 1)).alias("name"),
-        age.alias("age"),
-        "value",
-        F.when(F.size("_f") < 3, F.lit("short_line"))
-        .when(pid.isNull(), F.lit("bad_id"))
-        .when(age.isNull(), F.lit("bad_age"))
-        .alias("reason"),
-    )
+    parsed = load_delimited(lines, " ", PERSON_LAYOUT, keep=["value"])
+    return parsed.select("id", "name", "age", "value", "reason")
 
 
 def typed_people(lines: DataFrame) -> DataFrame:
