@@ -37,7 +37,7 @@ def ip_to_long(c: Column | str) -> Column:
     holds anything but ASCII digits or exceeds 64 bits.
     """
     c = _col(c)
-    parts = F.split(F.regexp_replace(c, "[. ]+\\z", ""), "[. ]")
+    parts = F.split(F.rtrim(c, F.lit(". ")), "[. ]")
     nums = F.transform(parts, lambda p: F.when(p.rlike(DIGITS), p.try_cast("bigint")))
     folded = F.aggregate(
         nums, F.lit(0).cast("bigint"), lambda acc, x: F.shiftleft(acc, 8).bitwiseOR(x)

@@ -27,7 +27,10 @@ def split_fields(c: Column | str, sep: str) -> Column:
     """
     c = _col(c)
     rx = re.escape(sep)
-    trimmed = F.regexp_replace(c, f"(?:{rx})+\\z", "")
+    if len(sep) == 1:
+        trimmed = F.rtrim(c, F.lit(sep))
+    else:
+        trimmed = F.regexp_replace(c, f"(?:{rx})+\\z", "")
     return F.when((trimmed == "") & (c != ""), F.array().cast("array<string>")).otherwise(
         F.split(trimmed, rx)
     )
@@ -40,7 +43,8 @@ def field(fields: Column, i: int) -> Column:
 
 def without_trailing_cr(c: Column | str) -> Column:
     """Remove one carriage return at the very end of a line."""
-    return F.regexp_replace(_col(c), "\r\\z", "")
+    c = _col(c)
+    return F.when(c.endswith("\r"), F.left(c, F.length(c) - 1)).otherwise(c)
 
 
 def strip_control(c: Column | str) -> Column:

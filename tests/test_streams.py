@@ -151,3 +151,38 @@ def test_keyed_store_retry_is_idempotent(spark, scratch):
     store.write_batch(spark.createDataFrame([("x", 5)], "k string, v long"), 1)
     assert sorted(store.read(spark).collect()) == [("x", 5), ("y", 2)]
     assert spark.read.parquet(f"{scratch}/store").where(F.col("batch_id") == 1).count() == 1
+
+
+def test_event_time_windows_drop_records_past_the_lateness_bound(spark, scratch):
+    """A record older than the watermark is dropped; windows close once."""
+    from loglens.streaming import traffic as ST
+
+    land, ck, out = f"{scratch}/land", f"{scratch}/ck", f"{scratch}/out"
+    t0 = dt.datetime(2026, 11, 2)
+    cols = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+
+    def rec(offset, secs, up):
+        # Made-up flow record: 18 comma-separated fields, up_bytes at position 16.
+        line = f"http_get,10.0.0.1,x,x,x,1,0,5,x,x,7,10,0,x,x,x,{up},3"
+        return (None, line.encode(), "traffic.flows", 0, offset, t0 + dt.timedelta(seconds=secs), 0)
+
+    def put(n, rows):
+        spark.createDataFrame(rows, cols).coalesce(1).write.parquet(f"{land}/batch={n}")
+
+    def run():
+        s = landing_folder(spark, land, cols, max_files_per_trigger=1)
+        good = ST.good_stream(s, lateness="60 seconds")
+        ST.run_event_time_windows(good, ck, out, "60 seconds").awaitTermination()
+
+    put(0, [rec(0, 10, 1), rec(1, 20, 2)])
+    put(1, [rec(2, 2000, 4)])                  # the watermark moves to 1940 s
+    put(2, [rec(3, 2010, 32)])                 # windows ending by 1940 s close here
+    put(3, [rec(4, 30, 8), rec(5, 3000, 16)])  # 30 s is far behind: dropped
+    run()
+    rows = spark.read.parquet(out).collect()
+    got = {(r.window_start, r.up_bytes) for r in rows}
+    start = lambda s: t0 + dt.timedelta(seconds=s)
+    # [-30,150) holds 10 s and 20 s and is written once; the record at 30 s never counts.
+    assert (start(-30), 3) in got
+    assert sum(1 for r in rows if r.window_start == start(-30)) == 1
+    assert all(u not in (8, 11) for _, u in got)
