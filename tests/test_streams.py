@@ -186,3 +186,22 @@ def test_event_time_windows_drop_records_past_the_lateness_bound(spark, scratch)
     assert (start(-30), 3) in got
     assert sum(1 for r in rows if r.window_start == start(-30)) == 1
     assert all(u not in (8, 11) for _, u in got)
+
+
+def test_touched_totals_resume_after_restart(spark, scratch):
+    land, ck, out = f"{scratch}/land", f"{scratch}/ck", f"{scratch}/out"
+    schema = "value string, arrived_at timestamp"
+    t0 = dt.datetime(2026, 11, 2)
+
+    def run():
+        s = landing_folder(spark, land, schema, max_files_per_trigger=1)
+        W.run_touched_totals(W.touched_totals(s, "value", "arrived_at", 5), ck, out).awaitTermination()
+
+    stage(spark, land, 0, ["a b a"], t0)
+    stage(spark, land, 1, ["b c"], t0 + dt.timedelta(seconds=10))
+    run()
+    stage(spark, land, 2, ["a"], t0 + dt.timedelta(seconds=20))
+    run()
+    got = sorted((r.batch_start, r.word, r.total) for r in KeyedStore(out, ["batch_start", "word"]).read(spark).collect())
+    s = lambda k: t0 + dt.timedelta(seconds=k)
+    assert got == sorted([(s(0), "a", 2), (s(0), "b", 1), (s(10), "b", 2), (s(10), "c", 1), (s(20), "a", 3)])
