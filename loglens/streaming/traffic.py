@@ -25,12 +25,14 @@ def good_stream(records: DataFrame, topics: Sequence[str] | str | None = None,
     than ``lateness`` behind the newest one seen.
     """
     r = M.subscribed(records, topics).where(F.col("value").isNotNull())
-    parsed = T.parse_records(r, ["topic", "partition", "offset", "timestamp"]).where(
-        F.col("reason").isNull())
+    parsed = T.parse_records(r, ["topic", "partition", "offset", "timestamp"])
     if lateness:
         parsed = parsed.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(M.RECORD_ID)
     else:
         parsed = parsed.dropDuplicates(M.RECORD_ID)
+    # Filtering after the dedup keeps the parse from being re-evaluated
+    # inside a pushed-down filter.
+    parsed = parsed.where(F.col("reason").isNull())
     return parsed.select("timestamp", "event", "ip", *T.MEASURE_NAMES)
 
 
