@@ -54,9 +54,13 @@ def run_sliding_totals(good: DataFrame, checkpoint_dir: str, out_dir: str,
 
 
 def traffic_sliding_totals(spark: SparkSession, base_dir: str,
-                           topics: Sequence[str] | str | None = None) -> DataFrame:
+                           topics: Sequence[str] | str | None = None,
+                           lateness: str | None = None) -> DataFrame:
+    """Sliding sums over the feed read as a stream of the subscribed topics
+    (all by default).  Without ``lateness`` every record counts however late
+    it arrives; with it, window and dedup state is bounded by a watermark."""
     d = job_dir(spark, "traffic_sliding_totals")
-    good = good_stream(stream_table(spark, base_dir, "traffic_feed"), topics)
+    good = good_stream(stream_table(spark, base_dir, "traffic_feed"), topics, lateness)
     run_until_done(run_sliding_totals(good, f"{d}/checkpoint", f"{d}/out"))
     return KeyedStore(f"{d}/out", ["window_start", "event", "ip"]).read(spark)
 
@@ -70,9 +74,10 @@ def run_running_totals(good: DataFrame, checkpoint_dir: str, out_dir: str,
                  trigger)
 
 
-def stream_traffic_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_traffic_totals(spark: SparkSession, base_dir: str, lateness: str | None = None) -> DataFrame:
+    """Running per-(event, ip) sums over the feed read as a stream."""
     d = job_dir(spark, "stream_traffic_totals")
-    good = good_stream(stream_table(spark, base_dir, "traffic_feed"))
+    good = good_stream(stream_table(spark, base_dir, "traffic_feed"), lateness=lateness)
     run_until_done(run_running_totals(good, f"{d}/checkpoint", f"{d}/out"))
     return KeyedStore(f"{d}/out", ["event", "ip"]).read(spark)
 
