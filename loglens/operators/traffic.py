@@ -60,18 +60,38 @@ def parse_records(records: DataFrame, keep: Sequence[str] = ("topic", "partition
     return parsed.withColumn("reason", reason).drop("_null", "_n")
 
 
+# Reasons a record is quarantined, in the order of their integer codes (1, 2, 3).
+REASONS = ["null_value", "too_few_fields", "bad_number"]
+
+
+def dedup_parsed(parsed: DataFrame) -> DataFrame:
+    """Each parsed record once, with its ``reason`` kept as an aggregate output.
+
+    Copies of a record id are identical, so grouping on every column but the
+    reason leaves one row per id.  The reason travels as ``max`` of an
+    integer code: a filter on it stays above the aggregate instead of being
+    pushed below the parsing, where it would re-evaluate the parse for every
+    field it reads; the integer code also keeps the aggregate hash-based.
+    """
+    names = F.array(*[F.lit(r) for r in REASONS])
+    code = F.coalesce(F.array_position(names, F.col("reason")), F.lit(0)).cast("int")
+    keys = [c for c in parsed.columns if c != "reason"]
+    d = parsed.withColumn("_code", code).groupBy(*keys).agg(F.max("_code").alias("_code"))
+    return d.withColumn("reason", F.when(F.col("_code") > 0, F.element_at(names, F.col("_code")))).drop(
+        "_code")
+
+
 def good_records(records: DataFrame, keep: Sequence[str] = ("timestamp",), dedup: bool = True) -> DataFrame:
     """Parsed good records, each (topic, partition, offset) once.
 
-    Records are parsed once, deduplicated, and only then filtered on their
-    parse outcome: the deduplication (an aggregate) keeps the optimizer from
-    pushing the filter below the parsing and evaluating the parse twice.
-    Only the columns needed downstream travel through the dedup shuffle.
+    Records are parsed once, deduplicated (see :func:`dedup_parsed`) and only
+    then filtered on their outcome.  Only the columns needed downstream
+    travel through the dedup shuffle.
     """
     cols = list(dict.fromkeys(["topic", "partition", "offset", *keep]))
     parsed = parse_records(records.where(F.col("value").isNotNull()), cols)
     if dedup:
-        parsed = dedup_records(parsed)
+        parsed = dedup_parsed(parsed)
     return parsed.where(F.col("reason").isNull()).select(*keep, "event", "ip", *MEASURE_NAMES)
 
 

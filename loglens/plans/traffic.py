@@ -110,6 +110,6 @@ def approx_resp_delay_quantiles(spark: SparkSession, base_dir: str, accuracy: in
 def traffic_quarantine_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
     """``reason, records``: records of the feed (each id once) that the
     traffic jobs leave out, by reason (null value, too few fields, bad number)."""
-    parsed = T.parse_records(M.dedup_records(feed(spark, base_dir)), ["topic", "partition", "offset"])
+    parsed = T.dedup_parsed(T.parse_records(feed(spark, base_dir), ["topic", "partition", "offset"]))
     return parsed.where(F.col("reason").isNotNull()).groupBy("reason").agg(
         F.count(F.lit(1)).alias("records"))
