@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions import decode_utf8, field, interval_start, parse_long, split_fields
-from loglens.operators.messages import dedup_records
 
 # Measure columns and their field positions in a flow line.
 MEASURES = [

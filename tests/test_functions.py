@@ -1,6 +1,5 @@
 """Hand cases and properties of the column functions."""
 
-import ipaddress
 
 import pytest
 from hypothesis import given, settings

@@ -2,7 +2,6 @@
 with a restart from the checkpoint."""
 
 import datetime as dt
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
