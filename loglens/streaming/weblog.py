@@ -53,14 +53,16 @@ def stream_host_top_urls(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_province_counts(access_lines: DataFrame, rules: DataFrame, checkpoint_dir: str, out_dir: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, validate: bool = False) -> StreamingQuery:
     """Running matched-request counts per province.
 
-    The rule table is static: it is validated, bucketed and broadcast once,
-    and each micro-batch of log lines is joined to it without a shuffle of
-    the stream.  Counts per province live in the state store.
+    The rule table is static: it is bucketed and broadcast once (and, with
+    ``validate``, checked for malformed lines and overlaps first), and each
+    micro-batch of log lines is joined to it without a shuffle of the
+    stream.  A line held by several rules counts under each.  Counts per
+    province live in the state store.
     """
-    plan = G.validate_rules(rules, min_fields=7)
+    plan = G.validate_rules(rules, min_fields=7) if validate else G.plan_buckets(rules)
     acc = G.access_addresses(access_lines).where(F.col("status") == "ok").select("ip_num")
     matched = G.range_lookup(acc, rules.select("start_num", "end_num", "province"), "ip_num",
                              "inner", plan)
