@@ -77,10 +77,11 @@ def test_event_body_text_and_dedup(spark, folder):
     assert_same_bag(events.collector_event_dedup(spark, folder).collect(), list(distinct))
 
 
-def test_province_stream_equals_batch(spark, data_root):
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_province_stream_equals_batch(spark, data_root, name):
     from loglens.plans import geo
 
-    d = f"{data_root}/sf0.001"
+    d = f"{data_root}/{name}"
     batch = [(r.province, r.requests) for r in geo.province_distinct_clients(spark, d).collect()]
     assert_same_bag(stream_weblog.stream_province_counts(spark, d).collect(), batch)
 
