@@ -28,13 +28,14 @@ def parse_int(c: Column | str) -> Column:
     return F.when(c.rlike(SIGNED_DIGITS), c.try_cast("int"))
 
 
-def ip_to_long(c: Column | str) -> Column:
+def ip_to_long(c: Column | str, strict: bool = False) -> Column:
     """Number of a dotted address: parts folded as ``(previous << 8) | part``.
 
     Trailing dots and spaces are dropped, the rest is split on ``.`` or space.
     Part count and range are not checked (``1.2.3`` is 66051 and
     ``1.2.3.256`` is 16909056).  The result is null when a part is empty,
-    holds anything but ASCII digits or exceeds 64 bits.
+    holds anything but ASCII digits or exceeds 64 bits.  With ``strict`` the
+    address must also have exactly four parts, each from 0 to 255.
     """
     c = _col(c)
     parts = F.split(F.rtrim(c, F.lit(". ")), "[. ]")
@@ -42,4 +43,7 @@ def ip_to_long(c: Column | str) -> Column:
     folded = F.aggregate(
         nums, F.lit(0).cast("bigint"), lambda acc, x: F.shiftleft(acc, 8).bitwiseOR(x)
     )
-    return F.when(c.isNotNull() & F.forall(nums, lambda x: x.isNotNull()), folded)
+    ok = c.isNotNull() & F.forall(nums, lambda x: x.isNotNull())
+    if strict:
+        ok = ok & (F.size(nums) == 4) & F.forall(nums, lambda x: x <= 255)
+    return F.when(ok, folded)

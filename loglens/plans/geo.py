@@ -209,7 +209,8 @@ def province_top_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
     return t.select("province", F.col("rank").cast("int").alias("rank"), "host", "requests")
 
 
-def _load_counts(spark: SparkSession, base_dir: str, access_date) -> tuple[DataFrame, DataFrame]:
+def _load_counts(spark: SparkSession, base_dir: str, access_date,
+                 keep_misses: bool = False) -> tuple[DataFrame, DataFrame]:
     """Validated rules, then one pass classifying every access line.
 
     Returns (per-province rows, line-status counts); both are small and
@@ -231,7 +232,8 @@ def _load_counts(spark: SparkSession, base_dir: str, access_date) -> tuple[DataF
         classified.groupBy("kind", "province").agg(F.sum("_n").alias("counts"))
     )
     date_col = F.lit(access_date).cast("date") if access_date is not None else F.current_date()
-    rows = summary.where(F.col("kind") == "matched").select(
+    wanted = ["matched", "unmatched"] if keep_misses else ["matched"]
+    rows = summary.where(F.col("kind").isin(wanted)).select(
         F.col("province").alias("location"), F.col("counts").cast("bigint").alias("counts"),
         date_col.alias("access_date"),
     )
@@ -240,17 +242,26 @@ def _load_counts(spark: SparkSession, base_dir: str, access_date) -> tuple[DataF
 
 
 def province_requests_load(spark: SparkSession, base_dir: str, table_path: str | None = None,
-                           access_date: dt.date | str | None = None) -> DataFrame:
+                           access_date: dt.date | str | None = None, on_miss: str = "drop") -> DataFrame:
     """The whole geolocation load: validated rules, per-province request
     counts stamped with the load date, appended to ``location_info``.
 
     Lines without an address, with a malformed address and unmatched lines
-    are counted (see :func:`load_statistics`) but not loaded.  Appending
-    twice loads the rows twice; :func:`location_info_merge` is the rerunnable
-    form.  Returns this run's rows.
+    are counted (see :func:`load_statistics`) but not loaded.  ``on_miss``
+    decides what a well-formed address outside every rule does: ``drop``
+    (count it, load nothing), ``keep`` (load a row with a null location) or
+    ``fail`` (raise before loading anything).  Appending twice loads the
+    rows twice; :func:`location_info_merge` is the rerunnable form.  Returns
+    this run's rows.
     """
+    if on_miss not in ("drop", "keep", "fail"):
+        raise ValueError("on_miss must be 'drop', 'keep' or 'fail'")
     table_path = table_path or job_dir(spark, "location_info")
-    rows, stats = _load_counts(spark, base_dir, access_date)
+    rows, stats = _load_counts(spark, base_dir, access_date, keep_misses=on_miss == "keep")
+    if on_miss == "fail":
+        misses = stats.where(F.col("kind") == "unmatched").agg(F.sum("lines")).first()[0] or 0
+        if misses:
+            raise LookupError(f"{misses} access-log lines match no IP rule")
     rows.write.mode("append").partitionBy("access_date").parquet(table_path)
     log.info("location_info load, lines by kind: %s",
              {r["kind"]: int(r["lines"]) for r in stats.collect()})

@@ -128,3 +128,22 @@ def test_append_load_appends(spark, data_root, scratch):
     assert spark.read.parquet(table).count() == 2 * len(rows)
     stats = geo.load_statistics(spark, d)
     assert stats["matched"] == sum(r.counts for r in rows)
+
+
+def test_strict_addresses(spark):
+    from loglens.functions import ip_to_long
+
+    df = spark.createDataFrame([(v,) for v in ["1.2.3.4", "1.2.3", "1.2.3.256", "01.2.3.4"]], "ip string")
+    got = [r[0] for r in df.select(ip_to_long("ip", strict=True)).collect()]
+    assert got == [16909060, None, None, 16909060]
+
+
+def test_load_on_miss(spark, data_root, scratch):
+    d = f"{data_root}/sf0.001"
+    stats = geo.load_statistics(spark, d)
+    dropped = geo.province_requests_load(spark, d, f"{scratch}/a", "2026-11-09", on_miss="drop").collect()
+    kept = geo.province_requests_load(spark, d, f"{scratch}/b", "2026-11-09", on_miss="keep").collect()
+    nulls = [r.counts for r in kept if r.location is None]
+    assert nulls == [stats["unmatched"]] and len(kept) == len(dropped) + 1
+    with pytest.raises(LookupError):
+        geo.province_requests_load(spark, d, f"{scratch}/c", "2026-11-09", on_miss="fail")
