@@ -284,7 +284,10 @@ def location_info_merge(spark: SparkSession, base_dir: str, table_path: str | No
     Returns the table's rows for the load date.
     """
     table_path = table_path or job_dir(spark, "location_info")
-    day = dt.date.fromisoformat(str(access_date)) if access_date is not None else dt.date.today()
+    if access_date is None:
+        day = spark.range(1).select(F.current_date()).first()[0]
+    else:
+        day = dt.date.fromisoformat(str(access_date))
     rows, _ = _load_counts(spark, base_dir, day)
     overwrite_partitions(rows, table_path, ["access_date"])
     out = spark.read.parquet(table_path).where(F.col("access_date") == F.lit(day))
