@@ -8,6 +8,9 @@ from loglens.operators import messages as M
 from loglens.session import job_dir
 from loglens.tables import read_table
 
+# DuckDB form over view collector_events: copies are equal in every column.
+COLLECTOR_EVENT_DEDUP_SQL = "SELECT DISTINCT agent, landed_at, body FROM collector_events"
+
 
 def event_body_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """``agent, landed_at, text``: bodies decoded as UTF-8."""

@@ -125,6 +125,12 @@ SELECT a.s AS a_start, a.e AS a_end, b.s AS b_start, b.e AS b_end
 FROM r a JOIN r b ON a.s <= b.e AND b.s <= a.e
  AND (a.s < b.s OR (a.s = b.s AND a.e < b.e) OR (a.s = b.s AND a.e = b.e AND a.id < b.id))"""
 
+IP_RULE_LOAD_SQL = "WITH " + _GEO_SQL + """
+SELECT s AS start_num, e AS end_num, province, city, isp FROM rules"""
+
+STREAM_PROVINCE_COUNTS_SQL = "WITH " + _GEO_SQL + """
+SELECT province, count(*)::BIGINT AS requests FROM matched GROUP BY province"""
+
 PROVINCE_COUNTS_SQL = "WITH " + _GEO_SQL + """
 SELECT province AS location, count(*)::BIGINT AS counts, current_date AS access_date
 FROM matched GROUP BY province"""

@@ -15,6 +15,11 @@ from loglens.operators.ranking import top_n_per_group
 from loglens.session import job_dir
 from loglens.tables import read_table
 
+# DuckDB form over view traffic_feed: rows sharing a record id are copies.
+TRAFFIC_REDELIVERY_DEDUP_SQL = """
+SELECT DISTINCT topic, "partition", "offset", "key", "value", "timestamp", "timestampType"
+FROM traffic_feed"""
+
 
 def feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "traffic_feed")

@@ -3,7 +3,8 @@
 import pytest
 
 from loglens.operators.geo import RuleTableError
-from loglens.plans import analytics, geo, people, text, weblog
+from loglens.plans import analytics, events, geo, people, text, traffic, weblog
+from loglens.streaming import weblog as stream_weblog
 from tests.support import assert_same_bag, duck
 
 CASES = {
@@ -45,11 +46,15 @@ CASES = {
     "top_words": (text.top_words, text.TOP_WORDS_SQL),
     "document_word_counts": (text.document_word_counts, text.DOCUMENT_WORD_COUNTS_SQL),
     "access_line_status": (geo.access_line_status, geo.ACCESS_LINE_STATUS_SQL),
+    "ip_rule_load": (geo.ip_rule_load, geo.IP_RULE_LOAD_SQL),
+    "stream_province_counts": (stream_weblog.stream_province_counts, geo.STREAM_PROVINCE_COUNTS_SQL),
+    "collector_event_dedup": (events.collector_event_dedup, events.COLLECTOR_EVENT_DEDUP_SQL),
+    "traffic_redelivery_dedup": (traffic.traffic_redelivery_dedup, traffic.TRAFFIC_REDELIVERY_DEDUP_SQL),
 }
 
 
 # Loads that must refuse a rule table with overlapping ranges.
-VALIDATING = {"province_requests_load", "location_info_merge", "access_line_status"}
+VALIDATING = {"province_requests_load", "location_info_merge", "access_line_status", "ip_rule_load"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
