@@ -9,7 +9,7 @@ from loglens.session import reliable_checkpoint
 
 
 def tuple_text(*cols: str) -> F.Column:
-    """Render columns as Scala tuple text: ``(a,b)``, nesting written by the caller."""
+    """Render columns as tuple text ``(a,b)``; nesting is written by the caller."""
     return F.concat(F.lit("("), F.concat_ws(",", *[F.col(c).cast("string") for c in cols]), F.lit(")"))
 
 
