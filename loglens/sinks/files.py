@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from loglens.session import reliable_checkpoint
 
 
-def tuple_text(*cols: str) -> F.Column:
-    """Render columns as tuple text ``(a,b)``; nesting is written by the caller."""
-    return F.concat(F.lit("("), F.concat_ws(",", *[F.col(c).cast("string") for c in cols]), F.lit(")"))
-
-
 def write_sorted_text(df: DataFrame, line: F.Column, order: list, out_dir: str) -> None:
     """Write one text line per row in ``order`` to a new folder (fails if it exists).
 
