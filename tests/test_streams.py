@@ -205,3 +205,32 @@ def test_touched_totals_resume_after_restart(spark, scratch):
     got = sorted((r.batch_start, r.word, r.total) for r in KeyedStore(out, ["batch_start", "word"]).read(spark).collect())
     s = lambda k: t0 + dt.timedelta(seconds=k)
     assert got == sorted([(s(0), "a", 2), (s(0), "b", 1), (s(10), "b", 2), (s(10), "c", 1), (s(20), "a", 3)])
+
+
+def test_sliding_totals_dedup_survives_restart(spark, scratch):
+    from loglens.streaming import traffic as ST
+
+    land, ck, out = f"{scratch}/land", f"{scratch}/ck", f"{scratch}/out"
+    t0 = dt.datetime(2026, 11, 2)
+    cols = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+
+    def rec(offset, secs, up):
+        # Made-up flow record: 18 comma-separated fields, up_bytes at position 16.
+        line = f"dns_query,10.0.0.2,x,x,x,1,0,5,x,x,7,10,0,x,x,x,{up},3"
+        return (None, line.encode(), "traffic.flows", 1, offset, t0 + dt.timedelta(seconds=secs), 0)
+
+    def put(n, rows):
+        spark.createDataFrame(rows, cols).coalesce(1).write.parquet(f"{land}/batch={n}")
+
+    def run():
+        s = landing_folder(spark, land, cols, max_files_per_trigger=1)
+        ST.run_sliding_totals(ST.good_stream(s), ck, out).awaitTermination()
+
+    put(0, [rec(0, 10, 1), rec(1, 160, 2)])
+    run()
+    put(1, [rec(1, 160, 2), rec(2, 170, 4)])   # offset 1 is redelivered after the restart
+    run()
+    got = {(r.window_start, r.up_bytes) for r in
+           KeyedStore(out, ["window_start", "event", "ip"]).read(spark).collect()}
+    start = lambda s: t0 + dt.timedelta(seconds=s)
+    assert got == {(start(-30), 1), (start(120), 6)}
