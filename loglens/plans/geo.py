@@ -173,6 +173,7 @@ def ip_rule_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def province_distinct_clients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matched requests and distinct address numbers per province."""
     c = G.matched_counts(_access(spark, base_dir), _rules(spark, base_dir), ["province"])
     return c.select("province", "requests", "distinct_addresses")
 
@@ -195,12 +196,14 @@ def malformed_access_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def city_isp_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matched requests per province, city and network provider of the rule lines."""
     c = G.matched_counts(_access(spark, base_dir), _rules(spark, base_dir),
                          ["province", "city", "isp"])
     return c.select("province", "city", "isp", "requests")
 
 
 def province_daily_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matched requests per province per request day (the date written in the request stamp)."""
     acc = _access(spark, base_dir).withColumn(
         "day", F.try_to_date(F.substring("stamp", 1, 8), "yyyyMMdd")
     )
@@ -209,6 +212,7 @@ def province_daily_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def province_top_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each province's three most requested hosts among matched requests."""
     acc = _access(spark, base_dir).where(F.col("host").isNotNull())
     c = G.matched_counts(acc, _rules(spark, base_dir), ["province"], ["host"])
     t = top_n_per_group(c, ["province"], [F.desc("requests"), F.asc("host")], 3)

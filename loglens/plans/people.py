@@ -95,6 +95,7 @@ def person_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def person_duplicate_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids found on two or more good person lines, with line and distinct-record counts."""
     return Pp.duplicate_ids(Pp.typed_people(person_lines(spark, base_dir)))
 
 

@@ -76,10 +76,12 @@ def word_count_rarest_first(spark: SparkSession, base_dir: str, out_dir: str | N
 
 
 def top_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty most frequent space-separated words of the text lines."""
     return Wd.top_words(Wd.word_counts(text_lines(spark, base_dir)), 20)
 
 
 def document_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word frequencies over the documents' text, cut into lines first."""
     docs = read_table(spark, base_dir, "documents")
     return Wd.word_counts(Wd.document_lines(docs))
 

@@ -51,11 +51,14 @@ def traffic_redelivery_dedup(spark: SparkSession, base_dir: str, out_dir: str |
 
 
 def traffic_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sums of all eight measures and record counts per (event, address) over the whole feed."""
     good = T.good_records(feed(spark, base_dir), keep=[])
     return T.totals(good, ["event", "ip"])
 
 
 def traffic_batch_totals(spark: SparkSession, base_dir: str, seconds: int = 30) -> DataFrame:
+    """Record counts and four measure sums per (event, address) in each
+    epoch-aligned interval (30 s by default)."""
     good = T.good_records(feed(spark, base_dir)).withColumn(
         "interval_start", T.batch_interval("timestamp", seconds))
     return T.totals(good, ["interval_start", "event", "ip"],
@@ -63,6 +66,7 @@ def traffic_batch_totals(spark: SparkSession, base_dir: str, seconds: int = 30)
 
 
 def traffic_event_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly records, distinct addresses and byte sums per event type."""
     good = T.good_records(feed(spark, base_dir)).withColumn(
         "hour_start", T.batch_interval("timestamp", 3600))
     return good.groupBy("hour_start", "event").agg(
@@ -73,6 +77,7 @@ def traffic_event_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def traffic_retransmission_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Retransmitted over total packets per address (null when no packets)."""
     good = T.good_records(feed(spark, base_dir), keep=[])
     s = T.totals(good, ["ip"], ["total_packets", "retrans_packets"], with_records=False)
     return s.withColumn(
@@ -91,6 +96,8 @@ def traffic_sliding_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def traffic_top_ips_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """In each 180 s window ending on a multiple of 150 s, the three
+    addresses per event with the most downloaded bytes."""
     good = T.good_records(feed(spark, base_dir)).withColumn("w", T.sliding_window("timestamp"))
     s = T.totals(good, ["w", "event", "ip"], ["down_bytes"], with_records=False).withColumn(
         "window_start", F.col("w.start"))

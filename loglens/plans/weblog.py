@@ -157,14 +157,17 @@ def url_host_parse_stats(spark: SparkSession, base_dir: str) -> dict[str, int]:
 
 
 def host_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hits and distinct URLs per host."""
     return W.host_hit_counts(url_log(spark, base_dir))
 
 
 def top_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten hosts with the most hits, ties to the smaller host."""
     return W.top_hosts(url_log(spark, base_dir), 10)
 
 
 def top_urls_overall(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most visited exact URLs, ties to the smaller URL."""
     return W.top_urls_overall(url_log(spark, base_dir), 10)
 
 
@@ -202,22 +205,28 @@ def host_top_url_files(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def prefix_top_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each watched prefix's three most visited URLs (prefixes compared
+    case-sensitively; a URL may match several)."""
     return W.prefix_top_urls(url_log(spark, base_dir), read_table(spark, base_dir, "url_prefixes"), 3)
 
 
 def prefix_url_hits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hits and distinct URLs under every watched prefix, zero for prefixes that match nothing."""
     return W.prefix_url_hits(url_log(spark, base_dir), read_table(spark, base_dir, "url_prefixes"))
 
 
 def daily_host_hits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hits per host per UTC day of each line's own time, so late lines count on their own day."""
     return W.daily_host_hits(url_log(spark, base_dir))
 
 
 def host_error_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each host's hits whose status is 400 to 599."""
     return W.host_error_rates(url_log(spark, base_dir))
 
 
 def referral_host_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hits per (referring host, visited host) pair, self-referrals included."""
     return W.referral_host_edges(url_log(spark, base_dir))
 
 

@@ -46,6 +46,7 @@ def run_host_top_urls(lines: DataFrame, checkpoint_dir: str, out_dir: str, n: in
 
 
 def stream_host_top_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top three URLs per host kept up to date over the log read as a file stream."""
     d = job_dir(spark, "stream_host_top_urls")
     run_until_done(run_host_top_urls(stream_table(spark, base_dir, "url_log"), f"{d}/checkpoint",
                                      f"{d}/out"))
@@ -72,6 +73,7 @@ def run_province_counts(access_lines: DataFrame, rules: DataFrame, checkpoint_di
 
 
 def stream_province_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running matched-request counts per province over the access log read as a file stream."""
     d = job_dir(spark, "stream_province_counts")
     rules = G.rule_fields(read_table(spark, base_dir, "ip_rules"))
     run_until_done(run_province_counts(stream_table(spark, base_dir, "access_log"), rules,
