@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 
 from loglens.functions import field, ip_to_long, parse_long, split_fields
 
-# Exploded rule rows above which the bucketed table is not broadcast.
+# Exploded (range, bucket) rows above which the bucket table is not broadcast
+# (each row is three longs).
 MAX_BROADCAST_BUCKET_ROWS = 4_000_000
+# Rule lines above which their other columns are joined without a broadcast.
+MAX_BROADCAST_RULES = 1_000_000
 
 
 def rule_fields(rule_lines: DataFrame) -> DataFrame:
@@ -118,9 +121,13 @@ def plan_buckets(rules: DataFrame, budget: int | None = None) -> BucketPlan:
 
 
 def bucketed_rules(rules: DataFrame, plan: BucketPlan) -> DataFrame:
-    """One row per (rule, bucket) the rule's range touches."""
+    """One row per (distinct range, bucket) the range touches: three longs a row.
+
+    The plan's row bound times that fixed width is the proven size that
+    allows the broadcast.
+    """
     k = plan.shift
-    b = usable_rules(rules).withColumn(
+    b = usable_rules(rules).select("start_num", "end_num").distinct().withColumn(
         "_bucket",
         F.explode(F.sequence(F.shiftright("start_num", k), F.shiftright("end_num", k))),
     )
@@ -131,8 +138,12 @@ def range_lookup(points: DataFrame, rules: DataFrame, point_col: str = "ip_num",
                  how: str = "inner", plan: BucketPlan | None = None) -> DataFrame:
     """Join each row of ``points`` to every rule with ``start_num <= point <= end_num``.
 
-    ``how`` is ``inner`` or ``left`` (unmatched points keep null rule columns).
-    Each point has one bucket, so a (point, rule) pair is found once.
+    ``how`` is ``inner``, ``left`` (unmatched points keep null rule columns)
+    or ``left_anti``.  Points are matched against the distinct ranges
+    through the bucket table; the rules' other columns are then attached by
+    an equi-join on the range, once per rule line with that range (so
+    duplicate lines each match).  Each point has one bucket, so a (point,
+    range) pair is found once.
     """
     plan = plan or plan_buckets(rules)
     rb = bucketed_rules(rules, plan)
@@ -140,7 +151,17 @@ def range_lookup(points: DataFrame, rules: DataFrame, point_col: str = "ip_num",
     cond = (F.col("_pbucket") == F.col("_bucket")) & F.col(point_col).between(
         F.col("start_num"), F.col("end_num")
     )
-    return p.join(rb, cond, how).drop("_pbucket", "_bucket")
+    matched = p.join(rb, cond, how).drop("_pbucket", "_bucket")
+    payload = [c for c in rules.columns if c not in ("start_num", "end_num")]
+    if how == "left_anti":
+        return matched
+    if not payload:
+        return matched
+    side = usable_rules(rules).select("start_num", "end_num", *payload)
+    if plan.rules <= MAX_BROADCAST_RULES:
+        side = F.broadcast(side)
+    join_how = "left" if how == "left" else "inner"
+    return matched.join(side, ["start_num", "end_num"], join_how)
 
 
 def overlapping_pairs(rules: DataFrame, plan: BucketPlan | None = None) -> DataFrame:
