@@ -23,6 +23,12 @@ from loglens.functions import field, ip_to_long, parse_long, split_fields
 MAX_BROADCAST_BUCKET_ROWS = 4_000_000
 # Rule lines above which their other columns are joined without a broadcast.
 MAX_BROADCAST_RULES = 1_000_000
+# Proven bytes (rows x widest row) up to which rules travel with their
+# columns in one broadcast bucket table.
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+# Fixed cost charged per exploded row on top of its payload: bounds, bucket
+# and row overhead.
+ROW_OVERHEAD_BYTES = 64
 
 
 def rule_fields(rule_lines: DataFrame) -> DataFrame:
@@ -83,9 +89,10 @@ class BucketPlan:
     shift: int
     rows: int
     rules: int
+    payload_bytes: int = 0
 
 
-def _shift_for(n: int, width: float, budget: int | None) -> BucketPlan:
+def _shift_for(n: int, width: float, budget: int | None, payload_bytes: int = 0) -> BucketPlan:
     """Narrowest bucket width whose exploded table provably fits the budget.
 
     A rule of ``w`` addresses touches at most ``w / 2**k + 2`` buckets of
@@ -96,15 +103,27 @@ def _shift_for(n: int, width: float, budget: int | None) -> BucketPlan:
     for k in range(0, 64):
         bound = width / float(1 << k) + 2 * n
         if bound <= limit or k == 63:
-            return BucketPlan(k, int(bound), n)
+            return BucketPlan(k, int(bound), n, payload_bytes)
     raise AssertionError("unreachable")
 
 
+def _payload_bytes(rules: DataFrame):
+    """Bytes of a rule's columns other than its bounds (strings by their UTF-8 length)."""
+    parts = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if f.dataType.simpleString() == "string"
+             else F.lit(8) for f in rules.schema.fields if f.name not in ("start_num", "end_num")]
+    total = F.lit(0)
+    for p in parts:
+        total = total + p
+    return total
+
+
 def _rule_profile(rules: DataFrame, min_fields: int = 0):
-    """One aggregate: usable rule count, their total width, and defect counts."""
+    """One aggregate: usable rule count, their total width, the widest
+    payload in bytes, and defect counts."""
     s, e = F.col("start_num"), F.col("end_num")
     usable = s.isNotNull() & e.isNotNull() & (s <= e)
     return rules.agg(
+        F.max(F.when(usable, _payload_bytes(rules))).alias("payload"),
         F.count(F.when(usable, 1)).alias("n"),
         F.sum(F.when(usable, e.cast("double") - s.cast("double"))).alias("width"),
         F.count(F.when(F.col("n_fields") < min_fields, 1)).alias("short")
@@ -117,7 +136,7 @@ def _rule_profile(rules: DataFrame, min_fields: int = 0):
 def plan_buckets(rules: DataFrame, budget: int | None = None) -> BucketPlan:
     """Pick the bucket width for ``rules`` from one small aggregate."""
     row = _rule_profile(rules)
-    return _shift_for(row["n"], row["width"] or 0.0, budget)
+    return _shift_for(row["n"], row["width"] or 0.0, budget, int(row["payload"] or 0))
 
 
 def bucketed_rules(rules: DataFrame, plan: BucketPlan) -> DataFrame:
@@ -139,29 +158,32 @@ def range_lookup(points: DataFrame, rules: DataFrame, point_col: str = "ip_num",
     """Join each row of ``points`` to every rule with ``start_num <= point <= end_num``.
 
     ``how`` is ``inner``, ``left`` (unmatched points keep null rule columns)
-    or ``left_anti``.  Points are matched against the distinct ranges
-    through the bucket table; the rules' other columns are then attached by
-    an equi-join on the range, once per rule line with that range (so
-    duplicate lines each match).  Each point has one bucket, so a (point,
-    range) pair is found once.
+    or ``left_anti``.  Each point has one bucket, so a (point, rule) pair is
+    found once.  When the plan proves the exploded rules small in bytes (row
+    bound times the widest rule), the rules travel whole in one broadcast
+    bucket table.  Otherwise only the distinct ranges are exploded (three
+    longs a row) and the rules' other columns are attached afterwards by an
+    equi-join on the range, once per rule line with that range.
     """
     plan = plan or plan_buckets(rules)
-    rb = bucketed_rules(rules, plan)
-    p = points.withColumn("_pbucket", F.shiftright(F.col(point_col), plan.shift))
+    k = plan.shift
+    p = points.withColumn("_pbucket", F.shiftright(F.col(point_col), k))
     cond = (F.col("_pbucket") == F.col("_bucket")) & F.col(point_col).between(
         F.col("start_num"), F.col("end_num")
     )
-    matched = p.join(rb, cond, how).drop("_pbucket", "_bucket")
     payload = [c for c in rules.columns if c not in ("start_num", "end_num")]
-    if how == "left_anti":
-        return matched
-    if not payload:
-        return matched
-    side = usable_rules(rules).select("start_num", "end_num", *payload)
-    if plan.rules <= MAX_BROADCAST_RULES:
-        side = F.broadcast(side)
-    join_how = "left" if how == "left" else "inner"
-    return matched.join(side, ["start_num", "end_num"], join_how)
+    whole_bytes = plan.rows * (ROW_OVERHEAD_BYTES + plan.payload_bytes)
+    if whole_bytes > MAX_BROADCAST_BYTES:
+        matched = p.join(bucketed_rules(rules, plan), cond, how).drop("_pbucket", "_bucket")
+        if how == "left_anti":
+            return matched
+        side = usable_rules(rules).select("start_num", "end_num", *payload)
+        if plan.rules <= MAX_BROADCAST_RULES:
+            side = F.broadcast(side)
+        return matched.join(side, ["start_num", "end_num"], "left" if how == "left" else "inner")
+    whole = usable_rules(rules).withColumn(
+        "_bucket", F.explode(F.sequence(F.shiftright("start_num", k), F.shiftright("end_num", k))))
+    return p.join(F.broadcast(whole), cond, how).drop("_pbucket", "_bucket")
 
 
 def overlapping_pairs(rules: DataFrame, plan: BucketPlan | None = None) -> DataFrame:
@@ -207,7 +229,7 @@ def validate_rules(rules: DataFrame, min_fields: int = 7) -> BucketPlan:
             f"malformed rule lines: {bad['short']} short, {bad['bounds']} without integer "
             f"bounds, {bad['reversed']} with start above end"
         )
-    plan = _shift_for(bad["n"], bad["width"] or 0.0, None)
+    plan = _shift_for(bad["n"], bad["width"] or 0.0, None, int(bad["payload"] or 0))
     if overlapping_pairs(rules, plan).limit(1).count():
         raise RuleTableError("two rules share at least one address")
     return plan

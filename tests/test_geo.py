@@ -147,3 +147,18 @@ def test_load_on_miss(spark, data_root, scratch):
     assert nulls == [stats["unmatched"]] and len(kept) == len(dropped) + 1
     with pytest.raises(LookupError):
         geo.province_requests_load(spark, d, f"{scratch}/c", "2026-11-09", on_miss="fail")
+
+
+def test_narrow_bucket_path_keeps_every_rule_line(spark, monkeypatch):
+    # Force the path that explodes distinct ranges and joins rule columns back.
+    monkeypatch.setattr(G, "MAX_BROADCAST_BYTES", 0)
+    rules = spark.createDataFrame([(1, 10, "a"), (1, 10, "a"), (5, 20, "b")],
+                                  "start_num long, end_num long, province string")
+    pts = spark.createDataFrame([(7,), (15,), (30,)], "ip_num long")
+    got = sorted(G.range_lookup(pts, rules, "ip_num", "left").select("ip_num", "province").collect(),
+                 key=lambda r: (r[0], r[1] or ""))
+    assert [tuple(r) for r in got] == [(7, "a"), (7, "a"), (7, "b"), (15, "b"), (30, None)]
+    bare = G.range_lookup(pts, rules.select("start_num", "end_num"), "ip_num", "inner").count()
+    assert bare == 4
+    anti = G.range_lookup(pts, rules, "ip_num", "left_anti").collect()
+    assert [r.ip_num for r in anti] == [30]
