@@ -234,3 +234,14 @@ def test_sliding_totals_dedup_survives_restart(spark, scratch):
            KeyedStore(out, ["window_start", "event", "ip"]).read(spark).collect()}
     start = lambda s: t0 + dt.timedelta(seconds=s)
     assert got == {(start(-30), 1), (start(120), 6)}
+
+
+def test_snapshot_store_keeps_two_slots(spark, scratch):
+    store = SnapshotStore(f"{scratch}/snap")
+    for b in range(5):
+        store.write_batch(spark.createDataFrame([("w", b)], "word string, n long"), b)
+    assert store.read(spark).collect() == [("w", 4)]
+    assert store.read(spark, before=4).collect() == [("w", 3)]
+    assert spark.read.parquet(f"{scratch}/snap").count() == 2
+    store.write_batch(spark.createDataFrame([("w", 40)], "word string, n long"), 4)
+    assert store.read(spark).collect() == [("w", 40)]
