@@ -18,11 +18,16 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table of the folder as a file stream.
 
-    The stream watches the folder and picks the table's files by name, so new
-    files that land there later are read by later micro-batches.
+    A table stored as a folder of part files is streamed from that folder,
+    so files that land in it later are read by later micro-batches.  A table
+    stored as one file is picked out of ``base_dir`` by its name.
     """
-    schema = read_table(spark, base_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    batch = read_table(spark, base_dir, name)
+    single = f"/{name}.parquet"
+    is_file = all(f.rstrip("/").endswith(single) for f in batch.inputFiles())
+    reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    if is_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+    return reader.parquet(table_path(base_dir, name))

@@ -245,3 +245,14 @@ def test_snapshot_store_keeps_two_slots(spark, scratch):
     assert spark.read.parquet(f"{scratch}/snap").count() == 2
     store.write_batch(spark.createDataFrame([("w", 40)], "word string, n long"), 4)
     assert store.read(spark).collect() == [("w", 40)]
+
+
+def test_stream_table_reads_a_folder_of_parts(spark, data_root, scratch):
+    from loglens.tables import stream_table
+
+    src = spark.read.parquet(f"{data_root}/sf0.001/text_lines.parquet")
+    src.repartition(3).write.parquet(f"{scratch}/tables/text_lines.parquet")
+    got = W.line_running_word_counts(spark, f"{scratch}/tables").collect()
+    expected = brute.word_counts([w for _, w in brute.line_words(f"{data_root}/sf0.001")])
+    assert_same_bag(got, expected)
+    assert stream_table(spark, f"{scratch}/tables", "text_lines").isStreaming
