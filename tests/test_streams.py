@@ -151,6 +151,7 @@ def test_keyed_store_retry_is_idempotent(spark, scratch):
     store.write_batch(spark.createDataFrame([("x", 5)], "k string, v long"), 1)
     assert sorted(store.read(spark).collect()) == [("x", 5), ("y", 2)]
     assert spark.read.parquet(f"{scratch}/store").where(F.col("batch_id") == 1).count() == 1
+    assert sorted(store.compact_to(spark, f"{scratch}/compact").collect()) == [("x", 5), ("y", 2)]
 
 
 def test_event_time_windows_drop_records_past_the_lateness_bound(spark, scratch):
