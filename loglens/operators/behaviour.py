@@ -42,12 +42,14 @@ def self_declared_bots(access: DataFrame) -> DataFrame:
 
 
 def flag_bots(activity: DataFrame, declared: DataFrame, min_hits: int = 50,
-              rate_per_minute: float = 4.0, peak_per_minute: int = 20) -> DataFrame:
+              rate_per_minute: float = 4.0, peak_per_minute: int = 20,
+              total_hits: int | None = None, share: float = 0.02) -> DataFrame:
     """Add ``agent_says_bot, is_bot, reason``.
 
     A client is flagged when its User-Agent says so, or when it is busy
     (``min_hits``) and sustains ``rate_per_minute`` hits per active minute,
-    or bursts to ``peak_per_minute`` hits within one minute.
+    or bursts to ``peak_per_minute`` hits within one minute, or (given
+    ``total_hits``) makes at least ``share`` of all hits.
     """
     j = activity.join(broadcast_if_small(declared.withColumn("agent_says_bot", F.lit(True))),
                       "client", "left").withColumn(
@@ -58,6 +60,10 @@ def flag_bots(activity: DataFrame, declared: DataFrame, min_hits: int = 50,
         .when((F.col("hits") >= min_hits) & (rate >= rate_per_minute), F.lit("sustained_rate"))
         .when(F.col("peak_minute_hits") >= peak_per_minute, F.lit("burst"))
     )
+    if total_hits:
+        reason = reason.when(
+            (F.col("hits") >= min_hits) & (F.col("hits") >= F.lit(share * total_hits)),
+            F.lit("volume_share"))
     return j.withColumn("reason", reason).withColumn("is_bot", F.col("reason").isNotNull())
 
 

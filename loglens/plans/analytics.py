@@ -6,14 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions import field, parse_compact_time, url_host, utc_date
+from loglens.functions import field, parse_compact_time, split_fields, url_host, utc_date
 from loglens.operators import behaviour as B
 from loglens.operators import sketches as S
 from loglens.operators import traffic as T
 from loglens.operators import weblog as W
 from loglens.operators.graph import pagerank
 from loglens.operators.sessions import sessionize
-from loglens.session import job_dir
+from loglens.session import job_dir, reliable_checkpoint
 from loglens.sinks.tables import overwrite_partitions
 from loglens.tables import read_table
 from loglens.plans.weblog import _DUCK_HOST, _DUCK_SPLIT_TABS, _DUCK_TIME
@@ -108,15 +108,29 @@ def approx_url_heavy_hitters(spark: SparkSession, base_dir: str, share: float =
 def bot_client_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Web-log clients whose request pattern looks automated.
 
+    Activity per address combines the web log's hits with the access log's
+    requests (host and path as the target, the stamp's first 14 digits as the
+    time); the access log also contributes the User-Agent each address sent.
     Columns: ``client, hits, distinct_urls, active_minutes,
-    peak_minute_hits, error_share, agent_says_bot, is_bot, reason``.  The
-    access log contributes the User-Agent each address sent.
+    peak_minute_hits, error_share, agent_says_bot, is_bot, reason``, one row
+    per client of the web log.  Per-address activity is checkpointed, so the
+    total that the volume-share rule compares against costs no second scan.
     """
-    typed = W.typed_hits(_log(spark, base_dir)).where(F.col("reason").isNull())
-    activity = B.client_activity(typed)
-    acc = read_table(spark, base_dir, "access_log").withColumn("_f", F.split("value", "\\|"))
-    agents = acc.select(F.get("_f", 1).alias("ip"), F.get("_f", 4).alias("agent"))
-    flagged = B.flag_bots(activity, B.self_declared_bots(agents))
+    typed = W.typed_hits(_log(spark, base_dir)).where(F.col("reason").isNull()).select(
+        "client", "hit_time", "url", "status")
+    acc = read_table(spark, base_dir, "access_log").withColumn("_f", split_fields("value", "|"))
+    requests = acc.select(
+        field(F.col("_f"), 1).alias("client"),
+        parse_compact_time(F.substring(field(F.col("_f"), 0), 1, 14)).alias("hit_time"),
+        F.concat_ws("", field(F.col("_f"), 2), field(F.col("_f"), 3)).alias("url"),
+        F.lit(None).cast("int").alias("status"),
+    )
+    activity = reliable_checkpoint(B.client_activity(typed.unionByName(requests)))
+    total = activity.agg(F.sum("hits")).first()[0] or 0
+    web_clients = typed.select("client").distinct()
+    agents = acc.select(field(F.col("_f"), 1).alias("ip"), field(F.col("_f"), 4).alias("agent"))
+    flagged = B.flag_bots(activity.join(web_clients, "client", "left_semi"), B.self_declared_bots(agents),
+                          total_hits=total)
     return flagged.select("client", "hits", "distinct_urls", "active_minutes", "peak_minute_hits",
                           "error_share", "agent_says_bot", "is_bot", "reason")
 
