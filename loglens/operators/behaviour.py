@@ -68,28 +68,36 @@ def flag_bots(activity: DataFrame, declared: DataFrame, min_hits: int = 50,
 
 
 def window_anomalies(per_window: DataFrame, key: str, z_limit: float = 3.0) -> DataFrame:
-    """Score each (window, key) row against the key's own history.
+    """Score each (window, key) row against the key's other windows.
 
     ``per_window`` has ``window_start, window_end, <key>, volume,
-    retrans_ratio``.  Mean and standard deviation per key come from one
-    partially aggregated pass; z-scores of volume and retransmission ratio
-    follow, and ``score`` is the larger absolute z.  Rows at or beyond
-    ``z_limit`` are flagged.
+    retrans_ratio``.  Count, sum and sum of squares per key come from one
+    partially aggregated pass; each row's mean and standard deviation are
+    then those of the key's *other* windows (leave-one-out), so one extreme
+    window does not hide itself by inflating the spread it is measured
+    against.  ``score`` is the larger absolute z of volume and
+    retransmission ratio; rows at or beyond ``z_limit`` are flagged.  A key
+    with a single window has no history and scores 0.
     """
-    stats = per_window.groupBy(key).agg(
-        F.count(F.lit(1)).alias("windows"),
-        F.avg("volume").alias("vol_mean"), F.stddev_pop("volume").alias("vol_sd"),
-        F.avg("retrans_ratio").alias("rr_mean"), F.stddev_pop("retrans_ratio").alias("rr_sd"),
-    )
+    def sums(c: str):
+        v = F.col(c).cast("double")
+        return [F.count(v).alias(f"{c}_n"), F.sum(v).alias(f"{c}_s"), F.sum(v * v).alias(f"{c}_ss")]
+
+    stats = per_window.groupBy(key).agg(F.count(F.lit(1)).alias("windows"), *sums("volume"),
+                                        *sums("retrans_ratio"))
     j = per_window.join(stats, key)
 
-    def z(v, m, s):
-        return F.when(F.col(s) > 0, (F.col(v) - F.col(m)) / F.col(s)).otherwise(F.lit(0.0))
+    def loo_z(c: str):
+        x = F.col(c).cast("double")
+        n = F.col(f"{c}_n") - 1
+        mean = (F.col(f"{c}_s") - x) / n
+        var = F.greatest((F.col(f"{c}_ss") - x * x) / n - mean * mean, F.lit(0.0))
+        sd = F.greatest(F.sqrt(var), F.lit(1e-9) + F.lit(1e-6) * F.abs(mean))
+        return F.when(x.isNotNull() & (n >= 1), (x - mean) / sd).otherwise(F.lit(0.0))
 
     out = j.select(
         "window_start", "window_end", key, "volume", "retrans_ratio", "windows",
-        z("volume", "vol_mean", "vol_sd").alias("volume_z"),
-        z("retrans_ratio", "rr_mean", "rr_sd").alias("retrans_z"),
+        loo_z("volume").alias("volume_z"), loo_z("retrans_ratio").alias("retrans_z"),
     )
-    score = F.greatest(F.abs("volume_z"), F.coalesce(F.abs("retrans_z"), F.lit(0.0)))
+    score = F.greatest(F.abs("volume_z"), F.abs("retrans_z"))
     return out.withColumn("score", score).withColumn("is_anomaly", F.col("score") >= F.lit(z_limit))
