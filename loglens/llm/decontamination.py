@@ -73,14 +73,12 @@ class ItemSearch:
     """Finds items (word hashes each) in the word hashes of a document."""
 
     def __init__(self, items: list[np.ndarray], n: int, least: float):
-        self.n, self.least, self.sizes = n, least, {}
+        self.n, self.least = n, least
+        self.size = np.array([len(w) for w in items])
         self.sets = [np.unique(shingles(w, n)) for w in items]
         self.known, held = np.unique(np.concatenate(self.sets), return_counts=True)
         self.weight = np.log1p(len(items) / held)
-        for size in {len(w) for w in items}:
-            own = np.array([i for i, w in enumerate(items) if len(w) == size])
-            marks = np.concatenate([fingerprints(items[i], min(n, size), size) for i in own])
-            self.sizes[size] = own, FingerprintIndex(marks)
+        self.index = FingerprintIndex(np.concatenate([fingerprints(w, min(n, len(w)), len(w)) for w in items]))
 
     def weights(self, x: np.ndarray) -> np.ndarray:
         """A shingle weighs less, the more items have it."""
@@ -94,24 +92,27 @@ class ItemSearch:
     def find(self, words: np.ndarray) -> dict[int, tuple[float, int]]:
         """Item to its best similarity and the first word of that window."""
         best: dict[int, tuple[float, int]] = {}
-        for size, (own, index) in self.sizes.items():
-            if len(words) < size:
-                continue
+        seen: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in np.unique(self.size[self.size <= len(words)]).tolist():
             n = min(self.n, size)
-            runs = shingles(words, n)
-            at = np.searchsorted(self.known, runs).clip(max=len(self.known) - 1)
-            shared = np.concatenate([[0], np.cumsum(self.known[at] == runs)])
+            if n not in seen:
+                runs = shingles(words, n)
+                at = np.searchsorted(self.known, runs).clip(max=len(self.known) - 1)
+                seen[n] = runs, np.concatenate([[0], np.cumsum(self.known[at] == runs)])
+            runs, shared = seen[n]
+            if not shared[-1]:
+                continue
             many = size - n + 1
             # a window without any shingle of the items can't resemble one
             window = np.flatnonzero(shared[many:] > shared[:-many])
-            if not len(window):
-                continue
             marks = np.empty(len(window), np.uint64)
             for part in np.split(np.arange(len(window)), np.flatnonzero(np.diff(window) > size) + 1):
                 first = window[part[0]]
                 marks[part] = fingerprints(words[first:window[part[-1]] + size], n, size)[window[part] - first]
-            for w, i in zip(*index.near(marks)):
-                item, first = int(own[i]), int(window[w])
+            at, found = self.index.near(marks)
+            fits = self.size[found] == size
+            for w, item in zip(at[fits].tolist(), found[fits].tolist()):
+                first = int(window[w])
                 s = self.similarity(np.unique(runs[first:first + many]), self.sets[item])
                 if s >= self.least and s > best.get(item, (0.0, 0))[0]:
                     best[item] = s, first
