@@ -24,7 +24,7 @@ from loglens.tables import read_table
 #: Tokens by which lengths are told apart.
 GRAIN = 32
 #: Words whose ids a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 class WordTokenizer:
