@@ -23,14 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.textbytes import as_bytes, mix, powers
-from loglens.session import reliable_checkpoint
+from loglens.session import job_dir
 from loglens.tables import read_table
 
 WINDOW, SEED = 200, 32
 #: Windows in a span at most; the first and the last then cover it together.
 SPAN = WINDOW - SEED + 1
 #: Spans that one task sorts, about.
-SPANS_A_TASK = 4000
+SPANS_A_TASK = 2000
 #: Distinct spans under one least hash from which on they are compared by hash.
 CROWD = 20_000
 
@@ -82,8 +82,8 @@ def suffix_order(s: np.ndarray, reach: int) -> np.ndarray:
     """The suffixes of ``s`` (numbers from 1 to below 2**21) in the order of their
     first ``reach`` numbers at least."""
     n = len(s)
-    if n < 3 or reach <= 1:
-        return np.argsort(s, kind="stable")
+    if n < 3:
+        return np.array(sorted(range(n), key=lambda i: s[i:].tolist()), np.int64)
     t = np.concatenate([s, np.zeros(3, np.int64)]).astype(np.int64)
     sample = np.concatenate([np.arange(1, n, 3), np.arange(2, n, 3)])
     triples = t[sample] << 42 | t[sample + 1] << 21 | t[sample + 2]
@@ -140,6 +140,14 @@ def _runs(mask: np.ndarray) -> np.ndarray:
     return edge.reshape(-1, 2)
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the shared work folder, which takes a third of the space
+    of a checkpoint."""
+    folder = job_dir(df.sparkSession, "repeated_passages")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """``key, ranges`` for documents (``key, body``) that hold repeated windows: from
     the place of one window (``start``) up to before another (``end``)."""
@@ -153,14 +161,16 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"key": np.repeat(part["key"].to_numpy(), [len(f[0]) for f in found]),
                                     "start": start, "windows": windows, "least": least, "own": own})
 
-    every = reliable_checkpoint(docs.mapInPandas(find, "key long, start int, windows int, least long, own long"))
+    every = _stored(docs.mapInPandas(find, "key long, start int, windows int, least long, own long"))
     inner = F.col("own") == 0
-    distinct = every.where(~inner).groupBy("least", "own").agg(
+    twice = every.where(~inner).groupBy("least").count().where("count > 1").select("least")
+    shared = _stored(every.where(~inner).join(twice, "least", "left_semi"))
+    distinct = shared.groupBy("least", "own").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "start", "windows")).alias("one"))
-    shared = distinct.groupBy("least").agg(F.count("*").alias("kinds"), F.sum("n").alias("times")).where("times > 1")
-    distinct = reliable_checkpoint(distinct.join(shared, "least").select("least", "own", "n", "kinds", "one.*"))
+    kinds = distinct.groupBy("least").agg(F.count("*").alias("kinds"))
+    distinct = _stored(distinct.join(kinds, "least").select("least", "own", "n", "kinds", "one.*"))
 
-    whole = (every.join(distinct.where("n > 1").select("least", "own"), ["least", "own"]).union(
+    whole = (shared.join(distinct.where("n > 1").select("least", "own"), ["least", "own"]).union(
         every.where(inner).select("least", "own", "key", "start", "windows"))
         .select("key", "start", (F.col("start") + F.col("windows")).alias("end")))
     asked = distinct.where("kinds > 1")
@@ -172,7 +182,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                     for key, body, own in zip(pdf["key"], pdf["body"], pdf["own"]) for s in own]
             yield pd.DataFrame(rows, columns=["key", "start", "least", "n", "kinds", "text"])
 
-    texts = reliable_checkpoint(
+    texts = _stored(
         docs.join(asked.groupBy("key").agg(F.collect_list(F.struct("start", "windows", "least", "n", "kinds")).alias("own")), "key")
         .mapInPandas(cut, "key long, start int, least long, n long, kinds long, text binary"))
 
@@ -215,7 +225,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     body = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     docs = docs.drop(*own)
     keyed = docs.withColumn("_body", body).withColumn("_key", F.xxhash64("doc_id", "_body"))
-    ranges = reliable_checkpoint(repeated_ranges(keyed.select(F.col("_key").alias("key"), F.col("_body").alias("body"))))
+    ranges = _stored(repeated_ranges(keyed.select(F.col("_key").alias("key"), F.col("_body").alias("body"))))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def keep(bodies: pd.Series, ranges: pd.Series) -> pd.DataFrame:
