@@ -21,8 +21,6 @@ from loglens.functions import field, ip_to_long, parse_long, split_fields
 # Exploded (range, bucket) rows above which the bucket table is not broadcast
 # (each row is three longs).
 MAX_BROADCAST_BUCKET_ROWS = 4_000_000
-# Rule lines above which their other columns are joined without a broadcast.
-MAX_BROADCAST_RULES = 1_000_000
 # Proven bytes (rows x widest row) up to which rules travel with their
 # columns in one broadcast bucket table.
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
@@ -178,7 +176,7 @@ def range_lookup(points: DataFrame, rules: DataFrame, point_col: str = "ip_num",
         if how == "left_anti":
             return matched
         side = usable_rules(rules).select("start_num", "end_num", *payload)
-        if plan.rules <= MAX_BROADCAST_RULES:
+        if plan.rules * (ROW_OVERHEAD_BYTES + plan.payload_bytes) <= MAX_BROADCAST_BYTES:
             side = F.broadcast(side)
         return matched.join(side, ["start_num", "end_num"], "left" if how == "left" else "inner")
     whole = usable_rules(rules).withColumn(

@@ -69,7 +69,7 @@ def id_range_slices(people: DataFrame, lo: int, hi: int, n: int) -> DataFrame:
     length = hi - lo + 1
     sliced = people.where(F.col("id").between(lo, hi)).withColumn(
         "slice",
-        F.floor(((F.col("id") - F.lit(lo) + 1) * F.lit(n) - 1) / F.lit(length)).cast("int"),
+        F.expr(f"int(((id - {lo} + 1) * {n} - 1) div {length})"),
     )
     ranked = with_global_position(sliced, [F.desc_nulls_last("age"), F.asc("id")], "position",
                                   group=["slice"])

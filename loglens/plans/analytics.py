@@ -14,7 +14,7 @@ from loglens.operators import weblog as W
 from loglens.operators.graph import pagerank
 from loglens.operators.sessions import sessionize
 from loglens.session import job_dir, reliable_checkpoint
-from loglens.sinks.tables import overwrite_partitions
+from loglens.sinks.tables import replace_table
 from loglens.tables import read_table
 from loglens.plans.weblog import _DUCK_HOST, _DUCK_SPLIT_TABS, _DUCK_TIME
 
@@ -53,8 +53,8 @@ def url_log_typed_load(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Load the web log as typed hits partitioned by day; quarantine the rest.
 
     One pass writes good rows under ``outcome=good/day=...`` and rejected
-    lines (with their reason) under ``outcome=quarantine``, replacing only
-    the partitions present, so a rerun replaces instead of duplicating.
+    lines (with their reason) under ``outcome=quarantine``, in place of what the
+    table held before: a day that is no longer in the log leaves the table too.
     Returns the good rows read back from the table.
     """
     out_dir = out_dir or job_dir(spark, "url_log_typed_load")
@@ -65,8 +65,8 @@ def url_log_typed_load(spark: SparkSession, base_dir: str, out_dir: str | None =
         F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("quarantine")).alias("outcome"),
         F.when(F.col("reason").isNull(), utc_date("hit_time")).alias("day"),
     )
-    overwrite_partitions(rows, out_dir, ["outcome", "day"])
-    good = spark.read.parquet(out_dir).where(F.col("outcome") == "good")
+    replace_table(rows, out_dir, ["outcome", "day"])
+    good = spark.read.schema(rows.schema).parquet(out_dir).where(F.col("outcome") == "good")
     return good.select("hit_time", "url", "host", "client", "status", "referer")
 
 

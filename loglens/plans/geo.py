@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from loglens.operators import geo as G
 from loglens.operators.ranking import top_n_per_group
 from loglens.session import job_dir, reliable_checkpoint
-from loglens.sinks.tables import overwrite_partitions
 from loglens.tables import read_table
 
 log = logging.getLogger("loglens")
@@ -289,9 +288,9 @@ def location_info_merge(spark: SparkSession, base_dir: str, table_path: str | No
     """Rerunnable load: the rows of ``access_date`` in ``location_info`` are
     replaced by this run's counts; other dates are untouched.
 
-    The table is partitioned by ``access_date`` and written with a dynamic
-    partition overwrite, so the same input and date leave it unchanged.
-    Returns the table's rows for the load date.
+    The table is partitioned by ``access_date``, and the load replaces the date's
+    partition, also by an empty one if no line matches any more.  Returns the
+    table's rows for the load date.
     """
     table_path = table_path or job_dir(spark, "location_info")
     if access_date is None:
@@ -299,9 +298,10 @@ def location_info_merge(spark: SparkSession, base_dir: str, table_path: str | No
     else:
         day = dt.date.fromisoformat(str(access_date))
     rows, _ = _load_counts(spark, base_dir, day)
-    overwrite_partitions(rows, table_path, ["access_date"])
-    out = spark.read.parquet(table_path).where(F.col("access_date") == F.lit(day))
-    return out.select("location", "counts", "access_date")
+    counts = rows.select("location", "counts")
+    partition = f"{table_path}/access_date={day}"
+    counts.write.mode("overwrite").parquet(partition)
+    return spark.read.schema(counts.schema).parquet(partition).withColumn("access_date", F.lit(day))
 
 
 ACCESS_LINE_STATUS_SQL = "WITH " + _GEO_SQL + """

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.functions import tokens
 from loglens.operators import messages as M
 from loglens.operators import words as Wd
 from loglens.session import job_dir
@@ -91,5 +92,6 @@ def approx_distinct_words_per_topic(spark: SparkSession, base_dir: str, rsd: flo
     standard deviation ``rsd``) after removing redelivered records."""
     recs = M.dedup_records(read_table(spark, base_dir, "topic_messages").select(
         "topic", "partition", "offset", "value"))
-    toks = Wd.line_tokens(M.message_text(recs, ["topic"]), "text", ["topic"])
+    # a topic without any word keeps a row, with none to count
+    toks = M.message_text(recs, ["topic"]).select("topic", F.explode_outer(tokens("text")).alias("token"))
     return toks.groupBy("topic").agg(F.approx_count_distinct("token", rsd).alias("approx_words"))

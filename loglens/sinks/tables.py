@@ -5,18 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ``df`` partitioned by ``partition_cols``, replacing only the
-    partitions it holds rows for (dynamic overwrite).  Rerunning with the same
-    input replaces those partitions instead of duplicating them; other
-    partitions are untouched."""
+def replace_table(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Write ``df`` as the whole content of the table at ``path``, also if it has no rows."""
     (
         df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(*partition_cols)
         .parquet(path)
     )
-
-
-def append_table(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loglens.operators import messages as M
 from loglens.operators import traffic as T
 from loglens.session import job_dir
-from loglens.sinks.keyed_store import BatchLog, KeyedStore
+from loglens.sinks.keyed_store import KeyedStore
 from loglens.streaming.runner import run_until_done, start
 from loglens.tables import stream_table
 
@@ -36,21 +36,21 @@ def good_stream(records: DataFrame, topics: Sequence[str] | str | None = None,
     return parsed.select("timestamp", "event", "ip", *T.MEASURE_NAMES)
 
 
-def run_sliding_totals(good: DataFrame, checkpoint_dir: str, out_dir: str,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """Every 150 s, the sums of the eight measures per (event, ip) over the
-    last 180 s, upserted into a store keyed by (window_start, event, ip).
-
-    Windows are on record time, so a late record still lands in its own
-    windows; a retried micro-batch rewrites its own rows and leaves the store
-    unchanged.
-    """
+def sliding_totals(good: DataFrame) -> DataFrame:
+    """The sums of the eight measures per (event, ip) over 180 s, every 150 s.
+    Windows are on record time, so a late record still lands in its own windows."""
     sums = good.groupBy(T.sliding_window("timestamp").alias("w"), "event", "ip").agg(
         *T.measure_sums())
-    rows = sums.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+    return sums.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                        "event", "ip", *T.MEASURE_NAMES)
+
+
+def run_sliding_totals(good: DataFrame, checkpoint_dir: str, out_dir: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Keep the sliding totals in a store keyed by (window_start, event, ip); a
+    retried micro-batch rewrites its own rows and leaves the store unchanged."""
     store = KeyedStore(out_dir, ["window_start", "event", "ip"])
-    return start(rows, store.write_batch, checkpoint_dir, "update", trigger)
+    return start(sliding_totals(good), store.write_batch, checkpoint_dir, "update", trigger)
 
 
 def traffic_sliding_totals(spark: SparkSession, base_dir: str,
@@ -62,15 +62,18 @@ def traffic_sliding_totals(spark: SparkSession, base_dir: str,
     d = job_dir(spark, "traffic_sliding_totals")
     good = good_stream(stream_table(spark, base_dir, "traffic_feed"), topics, lateness)
     run_until_done(run_sliding_totals(good, f"{d}/checkpoint", f"{d}/out"))
-    return KeyedStore(f"{d}/out", ["window_start", "event", "ip"]).read(spark)
+    return KeyedStore(f"{d}/out", ["window_start", "event", "ip"]).read(spark, sliding_totals(good).schema)
 
 
-def run_running_totals(good: DataFrame, checkpoint_dir: str, out_dir: str,
-                       trigger: dict | None = None) -> StreamingQuery:
-    sums = good.groupBy("event", "ip").agg(
+def running_totals(good: DataFrame) -> DataFrame:
+    return good.groupBy("event", "ip").agg(
         F.count(F.lit(1)).alias("records"),
         *T.measure_sums(["session_count", "total_packets", "up_bytes", "down_bytes"]))
-    return start(sums, KeyedStore(out_dir, ["event", "ip"]).write_batch, checkpoint_dir, "update",
+
+
+def run_running_totals(good: DataFrame, checkpoint_dir: str, out_dir: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    return start(running_totals(good), KeyedStore(out_dir, ["event", "ip"]).write_batch, checkpoint_dir, "update",
                  trigger)
 
 
@@ -79,31 +82,31 @@ def stream_traffic_totals(spark: SparkSession, base_dir: str, lateness: str | No
     d = job_dir(spark, "stream_traffic_totals")
     good = good_stream(stream_table(spark, base_dir, "traffic_feed"), lateness=lateness)
     run_until_done(run_running_totals(good, f"{d}/checkpoint", f"{d}/out"))
-    return KeyedStore(f"{d}/out", ["event", "ip"]).read(spark)
+    return KeyedStore(f"{d}/out", ["event", "ip"]).read(spark, running_totals(good).schema)
 
 
-def run_event_time_windows(good: DataFrame, checkpoint_dir: str, out_dir: str, lateness: str,
-                           trigger: dict | None = None) -> StreamingQuery:
-    """Sliding sums on record time that are final when emitted.
+WINDOW_KEYS = ["window_start", "event", "ip"]
 
-    A watermark ``lateness`` behind the newest record closes windows; each
-    closed window is written once (append mode) and records arriving after
-    their windows closed are dropped instead of reopening them.
-    """
+
+def event_time_windows(good: DataFrame) -> DataFrame:
+    """Sliding sums on record time, with the number of records.  The watermark of
+    ``good`` drops records whose windows have closed."""
     sums = good.groupBy(T.sliding_window("timestamp").alias("w"), "event", "ip").agg(
         F.count(F.lit(1)).alias("records"), *T.measure_sums())
-    rows = sums.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+    return sums.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                        "event", "ip", "records", *T.MEASURE_NAMES)
-    return start(rows, BatchLog(out_dir).write_batch, checkpoint_dir, "append", trigger)
 
 
-def traffic_event_time_windows(spark: SparkSession, base_dir: str, lateness: str = "10 minutes") -> DataFrame:
-    """Closed sliding windows of the feed with a lateness bound.
+def run_event_time_windows(windows: DataFrame, checkpoint_dir: str, out_dir: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Keep every window's sums in a keyed store, the newest windows included."""
+    return start(windows, KeyedStore(out_dir, WINDOW_KEYS).write_batch, checkpoint_dir, "update", trigger)
 
-    Only windows closed by the watermark are emitted, so the newest windows
-    of the data present stay open (and unreported) until later data arrives.
-    """
+
+def traffic_event_time_windows(spark: SparkSession, base_dir: str, lateness: str = "10 minutes") -> DataFrame:
+    """Sliding windows of the feed with a lateness bound: records that arrive after
+    their windows have closed don't count."""
     d = job_dir(spark, "traffic_event_time_windows")
-    good = good_stream(stream_table(spark, base_dir, "traffic_feed"), lateness=lateness)
-    run_until_done(run_event_time_windows(good, f"{d}/checkpoint", f"{d}/out", lateness))
-    return BatchLog(f"{d}/out").read(spark)
+    windows = event_time_windows(good_stream(stream_table(spark, base_dir, "traffic_feed"), lateness=lateness))
+    run_until_done(run_event_time_windows(windows, f"{d}/checkpoint", f"{d}/out"))
+    return KeyedStore(f"{d}/out", WINDOW_KEYS).read(spark, windows.schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from loglens.functions import url_host
 from loglens.operators import geo as G
@@ -31,6 +32,14 @@ def run_host_top_urls(lines: DataFrame, checkpoint_dir: str, out_dir: str, n: in
     store = SnapshotStore(out_dir)
 
     def write(changed: DataFrame, batch_id: int) -> None:
+        # the changed URLs are used twice; without this the state would be updated twice
+        changed = changed.persist()
+        try:
+            keep(changed, batch_id)
+        finally:
+            changed.unpersist()
+
+    def keep(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         fresh = changed.withColumn("host", url_host("url")).where(F.col("host").isNotNull()).select(
             "host", "url", "hits")
@@ -50,7 +59,7 @@ def stream_host_top_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     d = job_dir(spark, "stream_host_top_urls")
     run_until_done(run_host_top_urls(stream_table(spark, base_dir, "url_log"), f"{d}/checkpoint",
                                      f"{d}/out"))
-    return SnapshotStore(f"{d}/out").read(spark)
+    return SnapshotStore(f"{d}/out").read(spark, schema=StructType().add("host", "string").add("rank", "integer").add("url", "string").add("hits", "long"))
 
 
 def run_province_counts(access_lines: DataFrame, rules: DataFrame, checkpoint_dir: str, out_dir: str,
@@ -78,4 +87,5 @@ def stream_province_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     rules = G.rule_fields(read_table(spark, base_dir, "ip_rules"))
     run_until_done(run_province_counts(stream_table(spark, base_dir, "access_log"), rules,
                                        f"{d}/checkpoint", f"{d}/out"))
-    return KeyedStore(f"{d}/out", ["province"]).read(spark)
+    schema = StructType().add("province", "string").add("requests", "long")
+    return KeyedStore(f"{d}/out", ["province"]).read(spark, schema)

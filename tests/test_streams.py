@@ -172,21 +172,21 @@ def test_event_time_windows_drop_records_past_the_lateness_bound(spark, scratch)
 
     def run():
         s = landing_folder(spark, land, cols, max_files_per_trigger=1)
-        good = ST.good_stream(s, lateness="60 seconds")
-        ST.run_event_time_windows(good, ck, out, "60 seconds").awaitTermination()
+        ST.run_event_time_windows(ST.event_time_windows(ST.good_stream(s, lateness="60 seconds")), ck, out).awaitTermination()
 
     put(0, [rec(0, 10, 1), rec(1, 20, 2)])
     put(1, [rec(2, 2000, 4)])                  # the watermark moves to 1940 s
     put(2, [rec(3, 2010, 32)])                 # windows ending by 1940 s close here
     put(3, [rec(4, 30, 8), rec(5, 3000, 16)])  # 30 s is far behind: dropped
     run()
-    rows = spark.read.parquet(out).collect()
+    rows = KeyedStore(out, ST.WINDOW_KEYS).read(spark).collect()
     got = {(r.window_start, r.up_bytes) for r in rows}
     start = lambda s: t0 + dt.timedelta(seconds=s)
-    # [-30,150) holds 10 s and 20 s and is written once; the record at 30 s never counts.
+    # [-30,150) holds 10 s and 20 s; the record at 30 s never counts.
     assert (start(-30), 3) in got
     assert sum(1 for r in rows if r.window_start == start(-30)) == 1
     assert all(u not in (8, 11) for _, u in got)
+    assert (start(2970), 16) in got  # the newest window is there, though it is still open
 
 
 def test_touched_totals_resume_after_restart(spark, scratch):
@@ -196,16 +196,40 @@ def test_touched_totals_resume_after_restart(spark, scratch):
 
     def run():
         s = landing_folder(spark, land, schema, max_files_per_trigger=1)
-        W.run_touched_totals(W.touched_totals(s, "value", "arrived_at", 5), ck, out).awaitTermination()
+        W.run_interval_counts(W.interval_counts(s, "value", "arrived_at", 5), ck, out).awaitTermination()
+        totals = W.touched_totals(KeyedStore(out, ["batch_start", "word"]).read(spark))
+        return sorted((r.batch_start, r.word, r.total) for r in totals.collect())
 
-    stage(spark, land, 0, ["a b a"], t0)
-    stage(spark, land, 1, ["b c"], t0 + dt.timedelta(seconds=10))
-    run()
-    stage(spark, land, 2, ["a"], t0 + dt.timedelta(seconds=20))
+    stage(spark, land, 0, ["a b"], t0)
+    stage(spark, land, 1, ["b a"], t0 + dt.timedelta(seconds=10))
     run()
-    got = sorted((r.batch_start, r.word, r.total) for r in KeyedStore(out, ["batch_start", "word"]).read(spark).collect())
+    stage(spark, land, 2, ["a"], t0 + dt.timedelta(seconds=1))  # late: it counts from its own interval on
     s = lambda k: t0 + dt.timedelta(seconds=k)
-    assert got == sorted([(s(0), "a", 2), (s(0), "b", 1), (s(10), "b", 2), (s(10), "c", 1), (s(20), "a", 3)])
+    assert run() == sorted([(s(0), "a", 2), (s(0), "b", 1), (s(10), "a", 3), (s(10), "b", 2)])
+
+
+def test_lateness_drops_late_lines_from_interval_counts(spark, scratch):
+    land, ck, out = f"{scratch}/land", f"{scratch}/ck", f"{scratch}/out"
+    t0 = dt.datetime(2026, 11, 2)
+    for n, (word, seconds) in enumerate([("a", 0), ("b", 5000), ("c", 10000), ("late", 1), ("d", 15000)]):
+        stage(spark, land, n, [word], t0 + dt.timedelta(seconds=seconds))
+    s = landing_folder(spark, land, "value string, arrived_at timestamp", max_files_per_trigger=1)
+    q = W.run_interval_counts(W.interval_counts(s, "value", "arrived_at", 5, "10 seconds"), ck, out)
+    q.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in q.recentProgress if p["stateOperators"]) <= 2
+    words = {r.word for r in KeyedStore(out, ["batch_start", "word"]).read(spark).collect()}
+    assert words == {"a", "b", "c", "d"}
+
+
+def test_jobs_on_empty_tables_return_no_rows(spark, data_root, scratch):
+    from loglens.streaming import traffic as ST
+
+    for table in ("text_lines", "traffic_feed", "topic_messages", "collector_events", "url_log"):
+        spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").limit(0).write.parquet(f"{scratch}/{table}.parquet")
+    for job in (W.line_batch_word_counts, W.line_running_word_counts, W.touched_word_totals, W.topic_batch_word_counts,
+                W.collector_running_word_counts, ST.traffic_sliding_totals, ST.stream_traffic_totals,
+                ST.traffic_event_time_windows, stream_weblog.stream_host_top_urls):
+        assert job(spark, scratch).collect() == []
 
 
 def test_sliding_totals_dedup_survives_restart(spark, scratch):
