@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.textbytes import as_bytes, word_hashes
-from loglens.session import reliable_checkpoint
 from loglens.tables import read_table
 
 DIGITS, BASE, WIDTH, REACH = 3, 16, 16, 2
