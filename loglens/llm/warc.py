@@ -31,7 +31,8 @@ _BETWEEN = gzip.compress(b"", mtime=0)
 RECORDS_A_FILE = 5000
 
 
-def record(kind: str, page: int, url: str | None, payload: bytes, digest: str, size: int, refers: int | None) -> bytes:
+def record(kind: str, page: int | str, url: str | None, payload: bytes, digest: str, size: int,
+           refers: int | str | None) -> bytes:
     """One gzip member with a record; a revisit leaves its payload out."""
     fields = [("WARC-Type", kind), ("WARC-Record-ID", f"<urn:page:{page}>"),
               ("WARC-Target-URI", re.sub(r"[\x00-\x20]", lambda m: f"%{ord(m[0]):02X}", url) if url else None),
@@ -48,22 +49,29 @@ def write_archives(pages: DataFrame, path: str) -> None:
     Of pages with equal html (null: empty) the one with the largest id is written
     in full, the others as revisits that refer to it.  Only hashes are compared
     across pages, so a payload that many pages share doesn't crowd one task.
+    Repeated rows get a record each.  A page without an id is written in full, under
+    an empty one.
     """
-    hashed = pages.select("page_id", F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("sha1"))
+    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("html")).withColumn(
+        "sha1", F.sha1("html"))
+    hashed = pages.select("page_id", "sha1")
     shared = hashed.groupBy("sha1").agg(F.max("page_id").alias("refers"), F.count("*").alias("n")).where("n > 1")
-    revisits = hashed.join(shared.drop("n"), "sha1").where("page_id < refers").select("page_id", "refers")
+    revisits = hashed.join(shared.drop("n"), "sha1").where("page_id < refers").distinct()
 
     def members(batches):
         for pdf in batches:
             out = []
-            for page, url, html, refers in zip(pdf["page_id"], pdf["url"], pdf["html"], pdf["refers"]):
-                digest = base64.b32encode(hashlib.sha1(html).digest()).decode()
-                out.append(record("response", page, url, html, digest, len(html), None) if pd.isna(refers)
-                           else record("revisit", page, url, b"", digest, len(html), int(refers)))
+            for page, url, html, sha1, refers in zip(*(pdf[c] for c in ("page_id", "url", "html", "sha1", "refers"))):
+                digest = base64.b32encode(bytes.fromhex(sha1)).decode()
+                out.append(record("response", page, url, html, digest, len(html), None) if refers is None
+                           else record("revisit", page, url, b"", digest, len(html), refers))
             yield pd.DataFrame({"member": out})
 
-    (pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("html"))
-     .join(revisits, "page_id", "left").mapInPandas(members, "member binary")
+    # ids as text: a column of numbers with nulls would lose digits in pandas
+    (pages.join(revisits, ["page_id", "sha1"], "left")
+     .select(F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page_id"), "url", "html", "sha1",
+             F.col("refers").cast("string").alias("refers"))
+     .mapInPandas(members, "member binary")
      .select(F.col("member").cast("string")).write.option("maxRecordsPerFile", RECORDS_A_FILE)
      .option("encoding", "ISO-8859-1").option("lineSep", _BETWEEN.decode("latin-1")).text(path))
 
@@ -162,7 +170,7 @@ def archived_pages(archives: DataFrame) -> DataFrame:
     """The pages in what ``read_archives`` returned: ``page_id, payload_bytes,
     payload_digest, record_type, refers_to``.  Gaps are left out."""
     field = lambda name: F.col("fields")[name]
-    page = lambda name: F.regexp_extract(field(name), "^<urn:page:(-?[0-9]+)>$", 1).cast("long")
+    page = lambda name: F.regexp_extract(field(name), "^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
     return archives.where("fields is not null").select(
         page("warc-record-id").alias("page_id"), field("warc-payload-length").cast("long").alias("payload_bytes"),
         F.substring_index(field("warc-payload-digest"), ":", -1).alias("payload_digest"),

@@ -154,6 +154,16 @@ def test_archives_give_back_every_page(spark, scratch):
     assert {bytes(r.payload) for r in back.collect()} == {b"same", b"", "é\r\n".encode() * 9}
 
 
+def test_archives_of_repeated_pages_and_pages_without_id(spark, scratch):
+    big = (1 << 60) + 1
+    rows = [(5, "u", "a"), (5, "u", "a"), (5, "u", "b"), (big, "u", "a"), (None, "u", "a"), (None, None, None)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/a")
+    got = Counter((r.page_id, r.payload_bytes, r.record_type, r.refers_to)
+                  for r in warc.archived_pages(warc.read_archives(spark, f"{scratch}/a")).collect())
+    assert got == {(5, 1, "revisit", big): 2, (5, 1, "response", None): 1, (big, 1, "response", None): 1,
+                   (None, 1, "response", None): 1, (None, 0, "response", None): 1}
+
+
 def test_urls_are_judged_by_the_longest_rule_and_by_templates(spark):
     rows = [(1, "http://A.Example.NET/en/1?x#y", None), (2, "https://net/", True), (3, "https://b.net", None),
             (4, None, None), (5, "no scheme", None), (6, "http://notexample.net/en", None)]
