@@ -3,57 +3,65 @@ traffic windows."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators.sizing import broadcast_if_small
+from loglens.session import reliable_checkpoint
 
 # Words with which automated agents name themselves in a User-Agent header.
 BOT_AGENT_PATTERN = "(?i)(bot|crawl|spider|slurp|scraper|fetch)"
 
 
-def client_activity(hits: DataFrame) -> DataFrame:
+def client_activity(hits: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
     """Per client: ``hits, distinct_urls, active_minutes, peak_minute_hits,
     error_share`` from typed hits (``hit_time, url, client, status``).
 
-    Hits are first counted per (client, minute) and per (client, url), both
-    partially aggregated map-side, so a single very busy client costs one
-    row per minute and per URL, never a whole group in one task.
+    ``flags`` are boolean columns of ``hits``; each is true for a client if it is
+    for any of its hits.  Hits without a time count only for the flags, and a
+    client without any other hit has no row.
+
+    Hits are first counted per (client, minute, url), partially aggregated
+    map-side, and these counts are checkpointed: the hits are read once, and
+    a single very busy client never reaches one task as a whole.
     """
-    h = hits.where(F.col("client").isNotNull() & F.col("hit_time").isNotNull())
-    per_minute = h.groupBy("client", F.date_trunc("minute", "hit_time").alias("m")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("status").between(400, 599), 1)).alias("err"),
-    )
-    minutes = per_minute.groupBy("client").agg(
+    counts = reliable_checkpoint(
+        hits.where(F.col("client").isNotNull())
+        .groupBy("client", F.date_trunc("minute", "hit_time").alias("m"), "url").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count(F.when(F.col("status").between(400, 599), 1)).alias("err"),
+            *[F.max(f).alias(f) for f in flags]))
+    timed = counts.where(F.col("m").isNotNull())
+    minutes = timed.groupBy("client", "m").agg(F.sum("n").alias("n"), F.sum("err").alias("err")).groupBy("client").agg(
         F.sum("n").alias("hits"), F.count(F.lit(1)).alias("active_minutes"),
         F.max("n").alias("peak_minute_hits"), F.sum("err").alias("errors"),
     )
-    urls = h.groupBy("client", "url").agg(F.count(F.lit(1)).alias("_n")).groupBy("client").agg(
+    urls = timed.groupBy("client", "url").agg(F.count(F.lit(1)).alias("_n")).groupBy("client").agg(
         F.count(F.lit(1)).alias("distinct_urls"))
-    return minutes.join(urls, "client").withColumn(
+    activity = minutes.join(urls, "client").withColumn(
         "error_share", F.col("errors") / F.col("hits")).drop("errors")
+    if not flags:
+        return activity
+    return activity.join(counts.groupBy("client").agg(*[F.max(f).alias(f) for f in flags]), "client")
 
 
-def self_declared_bots(access: DataFrame) -> DataFrame:
-    """``client``: addresses whose requests carry a bot-like User-Agent."""
-    return access.where(F.col("agent").rlike(BOT_AGENT_PATTERN)).select(
-        F.col("ip").alias("client")).distinct()
-
-
-def flag_bots(activity: DataFrame, declared: DataFrame, min_hits: int = 50,
+def flag_bots(activity: DataFrame, declared: DataFrame | None = None, min_hits: int = 50,
               rate_per_minute: float = 4.0, peak_per_minute: int = 20,
               total_hits: int | None = None, share: float = 0.02) -> DataFrame:
     """Add ``agent_says_bot, is_bot, reason``.
 
-    A client is flagged when its User-Agent says so, or when it is busy
+    ``declared`` lists the clients whose User-Agent names a program; without it
+    ``activity`` has the column ``agent_says_bot`` already.  A client is flagged when its User-Agent says so, or when it is busy
     (``min_hits``) and sustains ``rate_per_minute`` hits per active minute,
     or bursts to ``peak_per_minute`` hits within one minute, or (given
     ``total_hits``) makes at least ``share`` of all hits.
     """
-    j = activity.join(broadcast_if_small(declared.withColumn("agent_says_bot", F.lit(True))),
-                      "client", "left").withColumn(
-        "agent_says_bot", F.coalesce("agent_says_bot", F.lit(False)))
+    if declared is not None:
+        activity = activity.join(broadcast_if_small(declared.withColumn("agent_says_bot", F.lit(True))),
+                                 "client", "left")
+    j = activity.withColumn("agent_says_bot", F.coalesce("agent_says_bot", F.lit(False)))
     rate = F.col("hits") / F.col("active_minutes")
     reason = (
         F.when(F.col("agent_says_bot"), F.lit("user_agent"))

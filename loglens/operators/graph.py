@@ -18,9 +18,11 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     until the L1 change is below ``tol``.  Each iteration is one distributed
     join and aggregation; one small action per iteration returns the change
     and the dangling mass.  Ranks are checkpointed every
-    ``checkpoint_every`` iterations to keep the lineage short.
+    ``checkpoint_every`` iterations to keep the lineage short; the edges are
+    checkpointed first, so what they come from is read once.
     """
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).alias("w"))
+    e = reliable_checkpoint(
+        edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).alias("w")))
     nodes = reliable_checkpoint(
         e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
     )

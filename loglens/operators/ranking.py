@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.operators.sizing import broadcast_if_small
 from loglens.session import reliable_checkpoint
 
 
@@ -44,7 +45,9 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
     row's place is the number of rows of its group in earlier partitions plus
     its distance from the group's first row in its own partition.  Those
     per-partition figures form a table with one row per (partition, group)
-    piece.  The sorted rows are checkpointed to the shared folder so that
+    piece, which is broadcast: without groups it has a row per partition, with
+    groups its size is measured first.  So the result keeps the order of the
+    sort.  The sorted rows are checkpointed to the shared folder so that
     every pass sees the same partitions and a lost executor does not force a
     re-sort.  ``order`` must end in a unique key.
     """
@@ -61,6 +64,7 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
     offsets = pieces.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
         "_pid", *group, "_offset", "_first"
     )
+    offsets = broadcast_if_small(reliable_checkpoint(offsets)) if group else F.broadcast(offsets)
     out = with_part.join(offsets, ["_pid", *group]).withColumn(
         name, F.col("_offset") + (F.col("_rid") - F.col("_first")) + F.lit(1)
     )

@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.session import reliable_checkpoint
+
 
 def misra_gries_candidates(values: DataFrame, col: str, capacity: int) -> DataFrame:
     """Per-partition Misra-Gries summaries, summed per value.
@@ -52,7 +54,9 @@ def heavy_hitters(values: DataFrame, col: str, share: float, slack: float) -> Da
     """
     cap = int(round(1.0 / slack))
     summaries = misra_gries_candidates(values, col, cap)
-    per_value = summaries.groupBy("value").agg(F.sum("est").alias("est"), F.sum("n").alias("n"))
+    # small, and read twice: for the number of rows and for the candidates
+    per_value = reliable_checkpoint(
+        summaries.groupBy("value").agg(F.sum("est").alias("est"), F.sum("n").alias("n")))
     total = per_value.agg(F.sum("n")).first()[0] or 0
     floor = (share - slack) * total
     cands = per_value.where(F.col("value").isNotNull() & (F.col("est") >= F.lit(floor))).select(
@@ -62,18 +66,12 @@ def heavy_hitters(values: DataFrame, col: str, share: float, slack: float) -> Da
     return exact.where(F.col("hits") >= F.lit(share * total))
 
 
-def distinct_per_group_via_sketches(df: DataFrame, item: str, fine_key: str, key_of_fine,
-                                    out_key: str, lg_k: int = 14) -> DataFrame:
-    """Approximate distinct ``item`` per ``out_key`` where ``out_key`` is a
-    function of ``fine_key`` (for example host of URL).
+def approx_distinct_per_group(df: DataFrame, group: str, item: str, lg_k: int = 14) -> DataFrame:
+    """``group, approx``: distinct ``item`` per non-null ``group`` from HLL sketches.
 
-    One HLL sketch is built per ``fine_key`` (partial aggregation map-side),
-    ``key_of_fine`` is evaluated once per distinct fine key, and the sketches
-    are unioned per output key.  Small sets are counted exactly by the
-    sketch.
+    Every map task builds one sketch per group it meets and only sketches are
+    shuffled, so a busy group costs no more than a quiet one.  Small sets are
+    counted exactly by the sketch.
     """
-    fine = df.groupBy(fine_key).agg(F.hll_sketch_agg(item, lg_k).alias("_sk"))
-    keyed = fine.withColumn(out_key, key_of_fine(F.col(fine_key))).where(F.col(out_key).isNotNull())
-    return keyed.groupBy(out_key).agg(
-        F.hll_sketch_estimate(F.hll_union_agg("_sk")).alias("approx")
-    )
+    return df.where(F.col(group).isNotNull()).groupBy(group).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(item, lg_k)).alias("approx"))

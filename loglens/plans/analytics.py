@@ -89,10 +89,10 @@ def host_referral_rank(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_clients_per_host(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct clients per host from HLL sketches merged per host."""
+    """Distinct clients per host, estimated with one HLL sketch per host."""
     f = W.log_fields(_log(spark, base_dir)).where(F.size("fields") >= 3).select(
-        field(F.col("fields"), 1).alias("url"), field(F.col("fields"), 2).alias("client"))
-    est = S.distinct_per_group_via_sketches(f, "client", "url", url_host, "host")
+        url_host(field(F.col("fields"), 1)).alias("host"), field(F.col("fields"), 2).alias("client"))
+    est = S.approx_distinct_per_group(f, "host", "client")
     return est.select("host", F.col("approx").cast("bigint").alias("approx_clients"))
 
 
@@ -113,24 +113,24 @@ def bot_client_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     time); the access log also contributes the User-Agent each address sent.
     Columns: ``client, hits, distinct_urls, active_minutes,
     peak_minute_hits, error_share, agent_says_bot, is_bot, reason``, one row
-    per client of the web log.  Per-address activity is checkpointed, so the
-    total that the volume-share rule compares against costs no second scan.
+    per client of the web log.  Each log is read once; all else comes from
+    checkpointed counts.
     """
     typed = W.typed_hits(_log(spark, base_dir)).where(F.col("reason").isNull()).select(
-        "client", "hit_time", "url", "status")
+        "client", "hit_time", "url", "status", F.lit(True).alias("in_web_log"), F.lit(False).alias("agent_says_bot"))
     acc = read_table(spark, base_dir, "access_log").withColumn("_f", split_fields("value", "|"))
     requests = acc.select(
         field(F.col("_f"), 1).alias("client"),
         parse_compact_time(F.substring(field(F.col("_f"), 0), 1, 14)).alias("hit_time"),
         F.concat_ws("", field(F.col("_f"), 2), field(F.col("_f"), 3)).alias("url"),
         F.lit(None).cast("int").alias("status"),
+        F.lit(False).alias("in_web_log"),
+        field(F.col("_f"), 4).rlike(B.BOT_AGENT_PATTERN).alias("agent_says_bot"),
     )
-    activity = reliable_checkpoint(B.client_activity(typed.unionByName(requests)))
+    activity = reliable_checkpoint(
+        B.client_activity(typed.unionByName(requests), flags=["in_web_log", "agent_says_bot"]))
     total = activity.agg(F.sum("hits")).first()[0] or 0
-    web_clients = typed.select("client").distinct()
-    agents = acc.select(field(F.col("_f"), 1).alias("ip"), field(F.col("_f"), 4).alias("agent"))
-    flagged = B.flag_bots(activity.join(web_clients, "client", "left_semi"), B.self_declared_bots(agents),
-                          total_hits=total)
+    flagged = B.flag_bots(activity.where("in_web_log"), total_hits=total)
     return flagged.select("client", "hits", "distinct_urls", "active_minutes", "peak_minute_hits",
                           "error_share", "agent_says_bot", "is_bot", "reason")
 
@@ -140,7 +140,8 @@ def traffic_ip_clusters(spark: SparkSession, base_dir: str, k: int = 4, seed: in
 
     Features per address are log-scaled sums (records, sessions, packets,
     bytes up and down) and the retransmission ratio, standardised; MLlib's
-    distributed k-means assigns ``cluster``.
+    distributed k-means assigns ``cluster``.  The features are checkpointed, as
+    every pass of the fit reads them.  A feed without good records has no rows.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
@@ -149,21 +150,20 @@ def traffic_ip_clusters(spark: SparkSession, base_dir: str, k: int = 4, seed: in
     good = T.good_records(read_table(spark, base_dir, "traffic_feed"), keep=[])
     sums = T.totals(good, ["ip"], ["session_count", "total_packets", "retrans_packets",
                                    "up_bytes", "down_bytes"])
-    feats = sums.select(
+    feats = reliable_checkpoint(sums.select(
         "ip", "records", "session_count", "total_packets", "up_bytes", "down_bytes",
         F.when(F.col("total_packets") > 0, F.col("retrans_packets") / F.col("total_packets"))
         .otherwise(0.0).alias("retrans_ratio"),
         *[F.log1p(F.greatest(F.col(c), F.lit(0)).cast("double")).alias(f"_l_{c}")
           for c in ["records", "session_count", "total_packets", "up_bytes", "down_bytes"]],
-    )
+    ))
     cols = [c for c in feats.columns if c.startswith("_l_")] + ["retrans_ratio"]
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
         KMeans(featuresCol="_x", predictionCol="cluster", k=k, seed=seed),
     ])
-    model = pipe.fit(feats)
-    out = model.transform(feats)
+    out = feats.withColumn("cluster", F.lit(0)) if feats.isEmpty() else pipe.fit(feats).transform(feats)
     return out.select("ip", F.col("cluster").cast("int").alias("cluster"), "records", "session_count",
                       "total_packets", "up_bytes", "down_bytes", "retrans_ratio")
 
@@ -175,10 +175,11 @@ def traffic_anomaly_windows(spark: SparkSession, base_dir: str, z_limit: float =
         "w", T.sliding_window("timestamp"))
     per = T.totals(good, ["w", "ip"], ["total_packets", "retrans_packets", "up_bytes", "down_bytes"],
                    with_records=False)
-    per_window = per.select(
+    # read twice below: for each address's history, and to score its windows
+    per_window = reliable_checkpoint(per.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ip",
         (F.col("up_bytes") + F.col("down_bytes")).alias("volume"),
         F.when(F.col("total_packets") > 0, F.col("retrans_packets") / F.col("total_packets"))
         .alias("retrans_ratio"),
-    )
+    ))
     return B.window_anomalies(per_window, "ip", z_limit)

@@ -72,7 +72,7 @@ def word_count_rarest_first(spark: SparkSession, base_dir: str, out_dir: str | N
     out_dir = out_dir or job_dir(spark, "word_count")
     ranked = Wd.rarest_first(Wd.word_counts(text_lines(spark, base_dir)))
     line = F.format_string("(%s,%d)", F.col("word"), F.col("count"))
-    write_sorted_text(ranked, line, ["position"], out_dir)
+    write_sorted_text(ranked, line, out_dir)
     return ranked.select("word", "count", "position")
 
 

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from loglens.session import reliable_checkpoint
 
 
-def write_sorted_text(df: DataFrame, line: F.Column, order: list, out_dir: str) -> None:
-    """Write one text line per row in ``order`` to a new folder (fails if it exists).
+def write_sorted_text(df: DataFrame, line: F.Column, out_dir: str) -> None:
+    """Write one text line per row to a new folder (fails if it exists).
 
-    ``orderBy`` range-partitions the rows, so the part files taken in name
-    order hold the lines in order, written by many tasks in parallel.
+    The rows of ``df`` must be in order already, within and across partitions.
+    Then the part files taken in name order hold the lines in order, written by
+    many tasks in parallel.
     """
-    df.orderBy(*order).select(line.alias("value")).write.mode("errorifexists").text(out_dir)
+    df.select(line.alias("value")).write.mode("errorifexists").text(out_dir)
 
 
 def write_json_new(df: DataFrame, out_dir: str) -> None:
