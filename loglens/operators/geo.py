@@ -6,27 +6,27 @@ fixed-width buckets it touches, each address falls in exactly one bucket, and
 the join is an equi-join on the bucket with ``BETWEEN`` as a residual
 condition.  The bucket width is picked from one aggregate over the rules so
 that the exploded table stays within a fixed row budget; that budget is also
-the proof of size that allows a broadcast.
+the proof of size that allows a broadcast.  A few rules much wider than the
+rest would make every bucket wide, so they get a bucket table of their own.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from loglens.functions import field, ip_to_long, parse_long, split_fields
+from loglens.operators.sizing import MAX_BROADCAST_BYTES, ROW_OVERHEAD_BYTES, row_bytes
 
 # Exploded (range, bucket) rows above which the bucket table is not broadcast
 # (each row is three longs).
 MAX_BROADCAST_BUCKET_ROWS = 4_000_000
-# Proven bytes (rows x widest row) up to which rules travel with their
-# columns in one broadcast bucket table.
-MAX_BROADCAST_BYTES = 256 * 1024 * 1024
-# Fixed cost charged per exploded row on top of its payload: bounds, bucket
-# and row overhead.
-ROW_OVERHEAD_BYTES = 64
+# The widest rules get their own buckets if they are at most one in so many and
+# the other rules' buckets are narrower by so many bits without them.
+FEW_WIDE_RULES, BITS_NARROWER = 64, 4
 
 
 def rule_fields(rule_lines: DataFrame) -> DataFrame:
@@ -84,10 +84,21 @@ def access_addresses(access_lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BucketPlan:
+    """How to bucket rules: buckets of ``2**shift`` addresses.  With ``wider``, this
+    holds for rules up to width class ``widest``, and ``wider`` for the others."""
+
     shift: int
     rows: int
     rules: int
     payload_bytes: int = 0
+    widest: int | None = None
+    wider: BucketPlan | None = None
+
+
+def _width_class() -> Column:
+    """The power of two that a rule's width reaches."""
+    width = F.col("end_num").cast("double") - F.col("start_num").cast("double") + 1
+    return F.floor(F.log2(width)).cast("int")
 
 
 def _shift_for(n: int, width: float, budget: int | None, payload_bytes: int = 0) -> BucketPlan:
@@ -105,36 +116,45 @@ def _shift_for(n: int, width: float, budget: int | None, payload_bytes: int = 0)
     raise AssertionError("unreachable")
 
 
-def _payload_bytes(rules: DataFrame):
-    """Bytes of a rule's columns other than its bounds (strings by their UTF-8 length)."""
-    parts = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if f.dataType.simpleString() == "string"
-             else F.lit(8) for f in rules.schema.fields if f.name not in ("start_num", "end_num")]
-    total = F.lit(0)
-    for p in parts:
-        total = total + p
-    return total
-
-
-def _rule_profile(rules: DataFrame, min_fields: int = 0):
-    """One aggregate: usable rule count, their total width, the widest
-    payload in bytes, and defect counts."""
+def _rule_profile(rules: DataFrame, min_fields: int = 0) -> list[Row]:
+    """One aggregate with a row for each width class (at most 64, and a null one for
+    unusable rules): rule count, total width, the largest payload in bytes, and
+    defect counts."""
     s, e = F.col("start_num"), F.col("end_num")
     usable = s.isNotNull() & e.isNotNull() & (s <= e)
-    return rules.agg(
-        F.max(F.when(usable, _payload_bytes(rules))).alias("payload"),
+    return rules.groupBy(F.when(usable, _width_class()).alias("size")).agg(
+        F.max(F.when(usable, row_bytes(rules, leave_out=("start_num", "end_num")))).alias("payload"),
         F.count(F.when(usable, 1)).alias("n"),
         F.sum(F.when(usable, e.cast("double") - s.cast("double"))).alias("width"),
         F.count(F.when(F.col("n_fields") < min_fields, 1)).alias("short")
-        if "n_fields" in rules.columns else F.lit(0).alias("short"),
+        if "n_fields" in rules.columns else F.count(F.lit(None)).alias("short"),
         F.count(F.when(s.isNull() | e.isNull(), 1)).alias("bounds"),
         F.count(F.when(s > e, 1)).alias("reversed"),
-    ).first()
+    ).collect()
+
+
+def _plan_classes(profile: list[Row], budget: int | None = None) -> BucketPlan:
+    """A plan for the usable rules of a profile, in two or more parts if a few of
+    them are much wider than the rest."""
+    classes = sorted((r for r in profile if r["size"] is not None), key=lambda r: r["size"])
+
+    def together(rows: list[Row]) -> BucketPlan:
+        return _shift_for(sum(r["n"] for r in rows), sum(r["width"] for r in rows), budget,
+                          max((r["payload"] for r in rows), default=0))
+
+    every = together(classes)
+    for i in range(1, len(classes)):
+        if FEW_WIDE_RULES * sum(r["n"] for r in classes[i:]) <= every.rules:
+            most = together(classes[:i])
+            if every.shift - most.shift >= BITS_NARROWER:
+                return replace(most, widest=classes[i - 1]["size"], wider=_plan_classes(classes[i:], budget))
+            break
+    return every
 
 
 def plan_buckets(rules: DataFrame, budget: int | None = None) -> BucketPlan:
     """Pick the bucket width for ``rules`` from one small aggregate."""
-    row = _rule_profile(rules)
-    return _shift_for(row["n"], row["width"] or 0.0, budget, int(row["payload"] or 0))
+    return _plan_classes(_rule_profile(rules), budget)
 
 
 def bucketed_rules(rules: DataFrame, plan: BucketPlan) -> DataFrame:
@@ -162,8 +182,20 @@ def range_lookup(points: DataFrame, rules: DataFrame, point_col: str = "ip_num",
     bucket table.  Otherwise only the distinct ranges are exploded (three
     longs a row) and the rules' other columns are attached afterwards by an
     equi-join on the range, once per rule line with that range.
+
+    If the plan keeps a few wide rules apart, the points are looked up among
+    both kinds of rules in turn.
     """
     plan = plan or plan_buckets(rules)
+    if plan.wider:
+        usable, usual = usable_rules(rules), _width_class() <= plan.widest
+        parts = [(usable.where(usual), replace(plan, wider=None)), (usable.where(~usual), plan.wider)]
+        if how == "left_anti":
+            return reduce(lambda p, part: range_lookup(p, part[0], point_col, how, part[1]), parts, points)
+        found = reduce(DataFrame.unionByName, [range_lookup(points, r, point_col, "inner", p) for r, p in parts])
+        if how == "inner":
+            return found
+        return found.unionByName(range_lookup(points, rules, point_col, "left_anti", plan), allowMissingColumns=True)
     k = plan.shift
     p = points.withColumn("_pbucket", F.shiftright(F.col(point_col), k))
     cond = (F.col("_pbucket") == F.col("_bucket")) & F.col(point_col).between(
@@ -221,13 +253,14 @@ def validate_rules(rules: DataFrame, min_fields: int = 7) -> BucketPlan:
     lines and sizes the buckets; one lookup looks for an overlap.  Returns
     the bucket plan, to be reused by the lookups that follow.
     """
-    bad = _rule_profile(rules, min_fields)
-    if bad["short"] or bad["bounds"] or bad["reversed"]:
+    profile = _rule_profile(rules, min_fields)
+    bad = {defect: sum(r[defect] for r in profile) for defect in ("short", "bounds", "reversed")}
+    if any(bad.values()):
         raise RuleTableError(
             f"malformed rule lines: {bad['short']} short, {bad['bounds']} without integer "
             f"bounds, {bad['reversed']} with start above end"
         )
-    plan = _shift_for(bad["n"], bad["width"] or 0.0, None, int(bad["payload"] or 0))
+    plan = _plan_classes(profile)
     if overlapping_pairs(rules, plan).limit(1).count():
         raise RuleTableError("two rules share at least one address")
     return plan

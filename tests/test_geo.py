@@ -108,6 +108,18 @@ def test_wide_rules_pick_coarser_buckets(spark):
     assert sorted(got, key=lambda r: r[0]) == [(5, 0), (2 ** 40 + 7, 2 ** 40 + 1), (2 ** 42, None)]
 
 
+def test_one_very_wide_rule_leaves_the_other_buckets_narrow(spark):
+    small = [(16 * i, 16 * i + 7) for i in range(3000)]
+    rules = spark.createDataFrame([*small, (0, 2 ** 62)], "start_num long, end_num long")
+    assert G.plan_buckets(rules).shift == G.plan_buckets(rules.where("end_num < 1000000")).shift
+    pts = spark.createDataFrame([(3,), (12,), (-1,), (None,)], "ip_num long")
+    matched = [(3, 0, 7), (3, 0, 2 ** 62), (12, 0, 2 ** 62)]
+    for how, expected in [("inner", matched), ("left", [*matched, (-1, None, None), (None, None, None)])]:
+        got = G.range_lookup(pts, rules, "ip_num", how).select("ip_num", "start_num", "end_num").collect()
+        assert_same_bag(got, expected)
+    assert {r.ip_num for r in G.range_lookup(pts, rules, "ip_num", "left_anti").collect()} == {-1, None}
+
+
 def test_merge_is_rerunnable(spark, data_root, scratch):
     d = f"{data_root}/sf0.001"
     table = f"{scratch}/location_info"
