@@ -79,14 +79,18 @@ def spans(data: np.ndarray, piece: int = 1 << 20) -> tuple[np.ndarray, ...]:
 
 
 def suffix_order(s: np.ndarray, reach: int) -> np.ndarray:
-    """The suffixes of ``s`` (numbers from 1 to below 2**21) in the order of their
-    first ``reach`` numbers at least."""
+    """The suffixes of ``s`` (numbers from 1, as all values and the length below
+    2**30) in the order of their first ``reach`` numbers at least."""
     n = len(s)
     if n < 3:
         return np.array(sorted(range(n), key=lambda i: s[i:].tolist()), np.int64)
     t = np.concatenate([s, np.zeros(3, np.int64)]).astype(np.int64)
     sample = np.concatenate([np.arange(1, n, 3), np.arange(2, n, 3)])
-    triples = t[sample] << 42 | t[sample + 1] << 21 | t[sample + 2]
+    bits, low = int(t.max()).bit_length(), int(max(t.max(), n + 3)).bit_length()
+    pairs = t[:-1] << bits | t[1:]
+    if 2 * bits + low > 63:  # a pair and a rank don't fit in one number: name the pairs in order
+        pairs = np.unique(pairs, return_inverse=True)[1]
+    triples = pairs[sample] << low | t[sample + 2]
     known, name = np.unique(triples, return_inverse=True)
     if len(known) < len(sample) and reach > 3:
         ones = len(range(1, n, 3))
@@ -100,11 +104,10 @@ def suffix_order(s: np.ndarray, reach: int) -> np.ndarray:
     rank[order] = np.arange(1, len(order) + 1)
 
     rest = np.arange(0, n, 3)
-    rest = rest[np.argsort(t[rest] << 42 | rank[rest + 1], kind="stable")]
+    rest = rest[np.argsort(t[rest] << low | rank[rest + 1], kind="stable")]
     one, two = order[order % 3 == 1], order[order % 3 == 2]
-    smaller = (np.searchsorted(t[one] << 42 | rank[one + 1], t[rest] << 42 | rank[rest + 1])
-               + np.searchsorted(t[two] << 42 | t[two + 1] << 21 | rank[two + 2],
-                                 t[rest] << 42 | t[rest + 1] << 21 | rank[rest + 2]))
+    smaller = (np.searchsorted(t[one] << low | rank[one + 1], t[rest] << low | rank[rest + 1])
+               + np.searchsorted(pairs[two] << low | rank[two + 2], pairs[rest] << low | rank[rest + 2]))
     place = np.arange(len(rest)) + np.maximum.accumulate(smaller)
     out, free = np.empty(n, np.int64), np.ones(n, bool)
     out[place], free[place] = rest, False
@@ -192,7 +195,9 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                 for a, b in _runs(mask)]
         return pd.DataFrame(rows, columns=["key", "start", "end"])
 
-    parts = (texts.where(F.col("kinds") <= CROWD).withColumn("task", F.pmod(F.hash("least"), F.lit(tasks)))
+    # a large group is sorted by itself, so several never add up in one task
+    task = F.when(F.col("kinds") > SPANS_A_TASK, F.col("least")).otherwise(F.pmod(F.hash("least"), F.lit(tasks)))
+    parts = (texts.where(F.col("kinds") <= CROWD).withColumn("task", task)
              .groupBy("task").applyInPandas(sort, "key long, start int, end int"))
     found = whole.union(parts).union(_crowded(texts.where(F.col("kinds") > CROWD)))
     return found.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))

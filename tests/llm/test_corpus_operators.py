@@ -91,6 +91,18 @@ def test_suffix_order_equals_sorting():
         assert [b[i:] for i in suffix_dedup.suffix_order(s, n)] == sorted(b[i:] for i in range(n))
 
 
+def test_repeats_are_found_among_millions_of_bytes():
+    """Each passage of 205 bytes stands in two texts with different surroundings."""
+    rng = np.random.default_rng(8)
+    letters = lambda n, first=97: rng.integers(first, first + 26, n, np.uint8)
+    passages = [letters(205) for _ in range(6000)]
+    texts = [np.concatenate([letters(80, first), p, letters(80, first)]).tobytes() for first in (65, 97) for p in passages]
+    want = np.zeros(166, bool)
+    want[80:86] = True
+    assert sum(map(len, texts)) > 4_000_000
+    assert sum((m != want).any() for m in suffix_dedup.repeated_windows(texts)) == 0
+
+
 @pytest.mark.parametrize("crowd", [0, 20_000])
 def test_repeats_equal_brute_force(docs, empty, monkeypatch, crowd):
     monkeypatch.setattr(suffix_dedup, "CROWD", crowd)
