@@ -5,6 +5,8 @@ opinion.  Expectation-maximisation over how often each pattern of votes occurs
 estimates how far each labeller can be trusted, and so how likely a document
 with a given pattern is good.  These estimates train a linear scorer on hashed
 word shapes, which then judges every document, also where the labellers abstain.
+
+Abuse has the shape of any other prose, so it is looked for by its words.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.textbytes import WHITE, as_bytes, mix, word_hashes, word_spans
+from loglens.llm.textbytes import NOT_WORD, WHITE, as_bytes, mix, word_hashes, word_spans
 from loglens.tables import read_table
 
 #: Documents that the scorer is fitted on, at most.  Votes are counted over all.
@@ -33,6 +35,20 @@ LABELLERS = {
 }
 #: Texts with fewer words get no votes.
 LEAST_WORDS = 8
+#: Words that insult, in English, German, French and Spanish.
+ABUSE = """
+    asshole assholes bastard bastards bitch bitches cretin cretins cunt dickhead dimwit disgusting dumbass
+    fuck fucker fucking idiot idiotic idiots imbecile imbeciles loser losers moron moronic morons motherfucker
+    pathetic retard retarded retards scum scumbag shithead slut sluts stupid twat whore whores worthless
+    abschaum arschloch arschlöcher depp deppen drecksau dreckskerl dummkopf erbärmlich fotze hure hurensohn
+    idioten missgeburt miststück schlampe schwachkopf trottel versager vollidiot vollpfosten wichser widerlich
+    abruti abrutis connard connards connasse crétin crétins débile enculé enculés idiote idiotes imbécile imbéciles
+    minable ordure pathétique pétasse putain pute salaud salauds salope salopes
+    asqueroso cabrón cabrones escoria estúpida estúpido estúpidos gilipollas hijoputa idiota idiotas imbécil imbéciles
+    malnacido patético pendejo pendejos puta putas subnormal zorra
+""".split()
+#: Share of such words from which on a text is abusive.
+ABUSIVE = 0.005
 
 _CLASS = np.zeros(256, np.uint8)    # 0: other marks, 1: sentence marks, 2: digits, 3: small letters, 4: capitals
 _CLASS[[ord(c) for c in ".,;:?'\"()-"]] = 1
@@ -56,6 +72,16 @@ def _words(text: bytes | None):
     return word_hashes(data, spans=(start, end)), size, kinds, _CLASS[data[end - 1]]
 
 
+_ABUSE = np.unique(word_hashes(as_bytes(" ".join([*ABUSE, *map(str.upper, ABUSE)]).encode())))
+
+
+def abuse(text: bytes | None) -> float:
+    """The share of insulting words."""
+    words = word_hashes(as_bytes(text), NOT_WORD)
+    at = np.searchsorted(_ABUSE, words).clip(max=len(_ABUSE) - 1)
+    return float((_ABUSE[at] == words).mean()) if len(words) else 0.0
+
+
 def votes(text: bytes | None) -> int:
     """The labellers' votes as digits of a number in base 3: 0 none, 1 good, 2 bad."""
     words, size, kinds, last = _words(text)
@@ -168,8 +194,14 @@ def quality_scores(docs: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> DataF
 
 
 def good_documents(docs: DataFrame, least: float = 0.2) -> DataFrame:
-    """The rows of ``docs`` whose quality score is at least ``least``, with the score."""
-    return quality_scores(docs).where(F.col("quality_score") >= least)
+    """The rows of ``docs`` whose quality score is at least ``least``, with the score.
+    Abusive texts are left out, however well they are written."""
+
+    @F.pandas_udf("double")
+    def insults(texts: pd.Series) -> pd.Series:
+        return texts.map(abuse).astype(float)
+
+    return quality_scores(docs).where((F.col("quality_score") >= least) & (insults(F.col("text").cast("binary")) < ABUSIVE))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

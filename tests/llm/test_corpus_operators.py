@@ -224,6 +224,14 @@ def test_quality_agrees_with_held_out_labels(spark, data_root, empty):
     assert quality.good_documents(empty).collect() == []
 
 
+def test_abusive_texts_are_left_out(spark):
+    """The insults are made up for the test."""
+    prose = "The harbour was quiet that morning and the boats lay side by side under a pale sky"
+    said = [", you idiot.", ". Du Vollidiot!", "; espèce d'IMBÉCILE.", " (estúpido).", ", my friend."]
+    df = spark.createDataFrame([(i, prose + s) for i, s in enumerate(said)], "doc_id long, text string")
+    assert [r.doc_id for r in quality.good_documents(df).collect()] == [4]
+
+
 def test_neighbours_are_found(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(600, 12))
