@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.components import components
-from loglens.llm.textbytes import as_bytes, shingles, word_hashes
+from loglens.llm.textbytes import as_bytes, mix, shingles, word_hashes
 from loglens.session import reliable_checkpoint
 from loglens.tables import read_table
 
@@ -66,14 +66,19 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
 
 def forest_links(classes: DataFrame, least: float) -> DataFrame:
     """Links ``a, b`` between neighbours in the sorted orders of all trees whose
-    signatures suggest an overlap of at least ``least``."""
+    signatures suggest an overlap of at least ``least``.
+
+    The suggestion comes from one bit of each hash.  The hashes are mixed first:
+    their own lowest bits depend on those of the shingles alone, so that for small
+    sets all would err together."""
 
     def plant(batches):
         for pdf in batches:
             if not len(pdf):
                 continue
             sig = np.frombuffer(b"".join(pdf["signature"]), np.uint8).reshape(len(pdf), HASHES, 4)
-            sketch = [r.tobytes() for r in np.packbits(sig[:, :, 3] & 1, axis=1)]
+            bits = mix(sig.view(">u4")[:, :, 0].astype(np.uint64)).astype(np.uint8) & 1
+            sketch = [r.tobytes() for r in np.packbits(bits, axis=1)]
             for t in range(TREES):
                 part = sig[:, (np.arange(ORDER_DEPTH) + t * LEAST_DEPTH) % HASHES].reshape(len(pdf), -1)
                 yield pd.DataFrame({"tree": np.int32(t), "place": [r.tobytes() for r in part],
@@ -189,7 +194,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     marked = reliable_checkpoint(fingerprints(docs, shingle))
     classes = reliable_checkpoint(marked.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
                                   .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")))
-    loose = components(forest_links(classes, least=percent / 100 - 0.25))
+    # sets that overlap by just percent fall 0.35 short with a chance of 1 in 100 million
+    loose = components(forest_links(classes, least=percent / 100 - 0.35))
     found = components(exact_links(docs.select("doc_id", "text"), loose, shingle, percent))
     root = classes.join(found, F.col("doc_id") == F.col("node"), "left").select(
         "set_a", "set_b", F.coalesce("root", "doc_id").alias("class_root"))

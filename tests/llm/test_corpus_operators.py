@@ -66,6 +66,14 @@ def test_near_duplicates_equal_brute_force(docs, empty, n):
     assert near_dedup.near_duplicates(empty, n).collect() == []
 
 
+def test_short_near_copies_are_all_found(spark):
+    """Five words, and the same with one more: 4 of 5 pairs of words in common."""
+    lines = [[f"v{i}x{k}" for k in range(6)] for i in range(1500)]
+    rows = [(2 * i + more, " ".join(line[:5 + more])) for i, line in enumerate(lines) for more in (0, 1)]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert [r.doc_id for r in got if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_a_large_group_is_compared_in_blocks(spark, monkeypatch):
     """A chain: each text is close to the next only, so every link counts."""
     monkeypatch.setattr(near_dedup, "BLOCK", 8)
