@@ -2,7 +2,8 @@
 
 Every window of a document that is as long as a benchmark item gets a SimHash
 fingerprint.  An index over the items' fingerprints returns all items within a
-Hamming radius, and the weighted share of common word shingles decides.
+Hamming radius, and the weighted share of common word shingles decides.  Items
+longer than the document are compared with all of it, by their common shingles.
 
 The index cuts the 64 bits into blocks.  Fingerprints within the radius agree in
 some block but for ``radius // blocks`` bits, so each item is filed in every
@@ -76,8 +77,13 @@ class ItemSearch:
         self.n, self.least = n, least
         self.size = np.array([len(w) for w in items])
         self.sets = [np.unique(shingles(w, n)) for w in items]
-        self.known, held = np.unique(np.concatenate(self.sets), return_counts=True)
+        every = np.concatenate(self.sets)
+        self.known, held = np.unique(every, return_counts=True)
         self.weight = np.log1p(len(items) / held)
+        self.total = np.array([self.weights(s).sum() for s in self.sets])
+        # the items that hold each known shingle
+        self.holders = np.split(np.repeat(np.arange(len(items)), [len(s) for s in self.sets])[
+            np.argsort(every, kind="stable")], np.cumsum(held)[:-1])
         self.index = FingerprintIndex(np.concatenate([fingerprints(w, min(n, len(w)), len(w)) for w in items]))
 
     def weights(self, x: np.ndarray) -> np.ndarray:
@@ -116,8 +122,21 @@ class ItemSearch:
                 s = self.similarity(np.unique(runs[first:first + many]), self.sets[item])
                 if s >= self.least and s > best.get(item, (0.0, 0))[0]:
                     best[item] = s, first
+        best.update(self.longer(words))
         return best
 
+    def longer(self, words: np.ndarray) -> dict[int, tuple[float, int]]:
+        """As ``find``, for the items with more words than the document."""
+        if not 0 < len(words) < self.size.max():
+            return {}
+        own = np.unique(shingles(words, self.n))
+        both = np.zeros(len(self.size))
+        for at in np.flatnonzero(np.isin(self.known, own, assume_unique=True)):
+            both[self.holders[at]] += self.weight[at]
+        share = both / (self.weights(own).sum() + self.total - both)
+        return {item: (float(share[item]), 0) for item in
+                np.flatnonzero((self.size > len(words)) & (share >= self.least)).tolist()}
+
 
 def _item_words(text: bytes | None) -> np.ndarray:
     return word_hashes(as_bytes(text), NOT_WORD)
@@ -129,8 +148,9 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, shingle: int = 5, least
     ``docs`` has ``doc_id, text``, ``items`` has ``item_id, text``; other columns
     are ignored.  Words are letters and digits in lower case.  An item matches if
     a window of as many words has at least ``least`` of the weighted shingles in
-    common with it; the best window is returned.  An item or text without words,
-    or null, matches nothing, and so does an item longer than the document.
+    common with it; the best window is returned.  For an item longer than the
+    document, the window is the whole document.  An item or text without words, or
+    null, matches nothing.
     Items are read in passes of ITEMS_A_PASS, so tasks hold a bounded number.
     """
     clean = lambda df, key: df.select(F.col(key).cast("long"), F.lower("text").cast("binary").alias("text"))

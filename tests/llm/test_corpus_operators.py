@@ -212,6 +212,16 @@ def test_benchmark_items_are_found_also_when_a_word_differs(spark, docs, empty):
     assert decontamination.benchmark_matches(docs, bench.limit(0)).collect() == []
 
 
+def test_benchmark_items_are_found_in_shorter_documents(spark):
+    item = words(50, 92)
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(words(60, 93)))], "item_id long, text string")
+    texts = [item[:-1], item[2:], item[:30], item[:2], []]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = decontamination.benchmark_matches(df, bench).collect()
+    assert {(r.doc_id, r.item_id, r.first_word) for r in got} == {(0, 1, 0), (1, 1, 0)}
+    assert all(0.9 < r.similarity < 1 for r in got)
+
+
 def test_index_returns_all_fingerprints_within_the_radius():
     rng = np.random.default_rng(4)
     marks = rng.integers(0, 1 << 63, 50, np.uint64)
