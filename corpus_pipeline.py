@@ -8,9 +8,10 @@ stands in the training sequences.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglens.llm import decontamination, near_dedup, packing, quality, suffix_dedup
-from loglens.session import job_dir
+from loglens.session import job_dir, reliable_checkpoint
 from loglens.tables import read_table
 
 
@@ -20,9 +21,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, and all that are in no group."""
-    groups = near_dedup.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(groups, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near-duplicates, and all that are in no group.
+
+    Rows are told apart by id and text, so an id may be missing or stand for several
+    texts.  The row with the smallest id stays, and of equal rows one.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", F.col("doc_id").isNull(), "text", F.col("text").isNull()))
+    groups = near_dedup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    ids = rows.groupBy("_row").agg(F.first("doc_id").alias("id"), F.count("*").alias("n"))
+    first = F.struct(F.col("id").isNull(), "id", "_row")
+    chosen = reliable_checkpoint(
+        groups.select(F.col("doc_id").alias("_row"), "component_id").distinct().join(ids, "_row")
+        .groupBy("component_id").agg(F.min_by(F.struct("_row", "n"), first).alias("one")).select("one.*"))
+    alone = rows.join(chosen.where("n = 1"), "_row", "left_semi")
+    repeated = rows.join(chosen.where("n > 1"), "_row", "left_semi").dropDuplicates(["_row"])
+    return alone.union(repeated).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

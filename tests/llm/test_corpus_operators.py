@@ -312,3 +312,13 @@ def test_the_pipeline_stages_keep_the_columns(spark, docs, data_root):
         kept[name] = {r.doc_id for r in out.collect()}
     assert 1 not in kept["near_duplicates"] and 0 in kept["near_duplicates"]
     assert kept["repeated_passages"] == {r.doc_id for r in rows.collect()}
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    import corpus_pipeline
+
+    a, b, c, d = (" ".join(words(60, s)) for s in range(50, 54))
+    rows = [(5, a), (5, a), (3, a), (None, a), (None, b), (None, c), (None, c), (7, d), (7, d), (8, None), (9, "")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each(spark, df, "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(3, a), (None, b), (None, c), (7, d), (8, None), (9, "")])
