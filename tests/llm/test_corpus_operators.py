@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm import (decontamination, language_model, near_dedup, neighbours, packing, quality, sharding,
                          suffix_dedup, url_filter, warc)
+from loglens.llm.textbytes import as_bytes, word_hashes
 
 DOCS = "doc_id long, text string, lang string, n_shingles string, quality_score string, n_bytes string"
 
@@ -284,6 +285,21 @@ def test_the_language_model_prefers_the_order_it_has_read(spark, empty):
     assert language_model.text_likelihoods(empty, language_model.train_network(empty)).collect() == []
 
 
+@pytest.mark.parametrize("common", [0, 5, 1 << 18])
+def test_words_with_one_code_are_told_apart_by_how_common_they_are(spark, monkeypatch, common):
+    monkeypatch.setattr(language_model, "COMMON", common)
+    code = lambda w: int(word_hashes(as_bytes(w.encode()))[0]) % language_model.CODES
+    names = (f"n{i}" for i in range(1 << 20))
+    rare, never = [w for w, _ in zip((w for w in names if code(w) == code("often")), range(2))]
+    lines = ["often " * 30] * 9 + [f"{rare} some other words"]
+    df = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    asked = spark.createDataFrame(list(enumerate(["often", rare, never, "", None])), "doc_id long, text string")
+    got = {r.doc_id: r.log_likelihood for r in language_model.text_likelihoods(
+        asked, language_model.Network(), language_model.word_counts(df)).collect()}
+    assert got[0] - got[1] == pytest.approx(np.log(271 / 2)) and got[1] - got[2] == pytest.approx(np.log(2))
+    assert got[3] == got[4] == 0
+
+
 def test_packing_keeps_every_token_once(docs, empty):
     from tokenizers import Tokenizer
 
