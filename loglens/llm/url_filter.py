@@ -1,8 +1,9 @@
 """Judging URLs by listed rules, and by templates learnt from labelled pages.
 
 The paths of a host form a tree of segments.  From the root down, a node with many
-branches is taken to hold a variable part, and all its branches become ``*``.  Few
-branches are kept apart only where their labels differ by more than chance.  The
+branches is taken to hold a variable part, and its branches become ``*``, but for
+those whose labels differ from the others' by more than chance.  Few branches are
+kept apart under the same condition.  The
 resulting templates are rejected if too few of their labelled pages are good.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import math
 import string
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +22,8 @@ from loglens.tables import read_table
 
 #: Branches from which on a segment counts as variable.
 MOST_BRANCHES = 20
-#: Segments told apart; what follows them belongs to the same template.
+#: Segments told apart in any case.  Further ones are, as long as good and bad pages
+#: share a template.
 DEPTH = 5
 #: Rules of the page list: a host and path, for the host and its subdomains.
 PAGE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -67,12 +70,25 @@ def merge_branches(branches: pd.DataFrame, sure: float = 1.96) -> list[str]:
     return list(name)
 
 
+def stands_out(good: Column, bad: Column, all_good: Column, all_bad: Column, branches: Column) -> Column:
+    """Whether a branch's labels differ from those of the rest of its node.
+
+    By Chernoff's bound, chance alone makes any of the node's branches stand out in
+    less than one node of ten, however few labels a branch has.
+    """
+    n, rest = good + bad, all_good + all_bad - good - bad
+    share = (all_good - good + 1) / (rest + 2)
+    part = lambda k, p: F.when(k > 0, k * F.log(k / n / p)).otherwise(0.0)
+    return (n > 0) & (rest > 0) & (part(good, share) + part(bad, 1 - share) > F.log(branches) + 3)
+
+
 def path_templates(pages: DataFrame) -> DataFrame:
     """``pages`` (``host, path, good``) with the ``template`` of each path.
 
     ``good`` is true, false, or null where there is no label.  Only counts for each
     branch are shuffled, and a node is handed to a task only if it has at most
-    MOST_BRANCHES, so a host may hold any share of the rows.
+    MOST_BRANCHES, so a host may hold any share of the rows.  The branches of wider
+    nodes are compared one by one with the node's sums.
     """
     steps = F.filter(F.split("path", "/"), lambda x: x != "")
     rows = pages.withColumn("_steps", steps).withColumn("template", F.lit(""))
@@ -82,16 +98,23 @@ def path_templates(pages: DataFrame) -> DataFrame:
         names = merge_branches(pdf.rename(columns={"_segment": "segment"}))
         return pdf[["host", "template", "_segment"]].assign(_name=names)
 
-    for depth in range(DEPTH):
+    for depth in count():
         rows = reliable_checkpoint(rows.withColumn("_segment", F.get("_steps", F.lit(depth))))
+        if depth >= DEPTH and rows.where("_segment is not null").groupBy("host", "template").agg(
+                F.min("good").alias("worst"), F.max("good").alias("best")).where("worst <> best").isEmpty():
+            return rows.drop("_steps", "_segment")
         branches = rows.where("_segment is not null").groupBy("host", "template", "_segment").agg(
             F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
-        few = branches.groupBy("host", "template").count().where(F.col("count") <= MOST_BRANCHES).drop("count")
-        named = branches.join(few, ["host", "template"]).groupBy("host", "template").applyInPandas(name, schema)
+        nodes = branches.groupBy("host", "template").agg(
+            F.count("*").alias("branches"), F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
+        few = nodes.where(F.col("branches") <= MOST_BRANCHES).select("host", "template")
+        apart = branches.join(nodes.where((F.col("branches") > MOST_BRANCHES) & (F.col("all_good") + F.col("all_bad") > 0)),
+                              ["host", "template"]).where(stands_out(*map(F.col, ("good", "bad", "all_good", "all_bad", "branches"))))
+        named = branches.join(few, ["host", "template"]).groupBy("host", "template").applyInPandas(name, schema).union(
+            apart.select("host", "template", "_segment", F.col("_segment").alias("_name")))
         rows = rows.join(named, ["host", "template", "_segment"], "left").withColumn(
             "template", F.when(F.col("_segment").isNull(), F.col("template")).otherwise(
                 F.concat("template", F.lit("/"), F.coalesce("_name", F.lit("*"))))).drop("_segment", "_name")
-    return rows.drop("_steps")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], least: float = 0.5, prior_weight: float = 10.0) -> DataFrame:

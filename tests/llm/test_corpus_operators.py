@@ -200,6 +200,15 @@ def test_urls_are_judged_by_the_longest_rule_and_by_templates(spark):
     assert got[101].template == "/spam/*"
 
 
+@pytest.mark.parametrize("path", ["", "a/b/c/d/e/f/"])
+@pytest.mark.parametrize("sections", [15, 60])
+def test_a_bad_section_is_blocked_however_many_and_deep_the_sections_are(spark, path, sections):
+    rows = [(100 * s + i, f"http://h.example/{path}s{s}/{i}", s != 7) for s in range(sections) for i in range(20)]
+    df = spark.createDataFrame(rows, "page_id long, url string, good boolean")
+    got = url_filter.judge_urls(df, {}).where("verdict = 'block'").collect()
+    assert {r.page_id for r in got} == {700 + i for i in range(20)}
+
+
 def test_benchmark_items_are_found_also_when_a_word_differs(spark, docs, empty):
     items = [" ".join(words(40, 90)), " ".join(words(25, 91)), None, "", "two words"]
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
