@@ -164,7 +164,8 @@ def _search(distinct: DataFrame, queries: DataFrame, k: int, index: Tables | Non
                     top = top[vec[top] != ids[q]][:k]
                     yield pd.DataFrame({"query_id": ids[q], "vec_id": vec[top], "score": score[top]})
 
-        part = distinct.mapInPandas(search, "query_id long, vec_id long, score double")
+        # stored before the next queries are fetched, so only one pass of them is held
+        part = reliable_checkpoint(distinct.mapInPandas(search, "query_id long, vec_id long, score double"))
         out = part if out is None else out.union(part)
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return out.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(

@@ -281,6 +281,15 @@ def test_neighbours_are_found(spark):
     assert neighbours.nearest(df.limit(0), df.limit(0)).collect() == []
 
 
+def test_the_plan_holds_no_queries(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERIES_A_PASS", 10)
+    x = np.random.default_rng(6).normal(size=(40, 4)).tolist()
+    df = spark.createDataFrame(list(enumerate(x)), "id long, vector array<double>")
+    found = neighbours._search(df.selectExpr("vector", "array(id) AS ids"), df, 3, None)
+    assert "MapInPandas" not in found._jdf.queryExecution().toString()
+    assert found.count() == 120
+
+
 def test_the_language_model_prefers_the_order_it_has_read(spark, empty):
     lines = [" ".join(f"s{(k + i) % 12}" for i in range(60)) for k in range(12)] * 30
     df = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(2)
