@@ -166,14 +166,16 @@ def _candidates(in_bucket: DataFrame, payload: DataFrame, reach: float) -> DataF
 def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     """Link the vectors whose cosine is at least ``cosine``.
 
-    Takes ``id, vector`` as ``usable_vectors`` returns them, ids being unique.  Returns
+    Takes ``id, vector`` as ``usable_vectors`` returns them.  Returns
     ``id, n_links, component_id``: how many others each vector is linked with, and the
     smallest id that links lead to.  No link is reported that isn't one in double
     precision; one at the very bound is missed with a chance of 1 - RECALL.  Vectors of
-    different lengths are never linked.
+    different lengths are never linked.  Rows without an id take no part.  If an id is
+    repeated, its rows count as vectors of their own, and it gets the most links and the
+    smallest component of them.
     """
     reach = math.acos(cosine)
-    marked = vectors.select("id", "vector", F.xxhash64("vector").alias("x"), F.xxhash64(F.lit(1), "vector").alias("y"))
+    marked = vectors.where("id is not null").select("id", "vector", F.xxhash64("vector").alias("x"), F.xxhash64(F.lit(1), "vector").alias("y"))
     classes = reliable_checkpoint(marked.groupBy("x", "y").agg(
         F.min("id").alias("id"), F.count("*").alias("n"), F.first("vector").alias("vector")))
     many = classes.count()
@@ -222,7 +224,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
              .select("id", "component_id", (F.col("total") - 1 + F.coalesce("own", F.lit(0)) + F.coalesce("all", F.lit(0)))
                      .alias("n_links")))
     by_class = classes.select("x", "y", "id").join(found, "id").drop("id")
-    return marked.select("id", "x", "y").join(by_class, ["x", "y"]).select("id", "n_links", "component_id")
+    return marked.select("id", "x", "y").join(by_class, ["x", "y"]).groupBy("id").agg(
+        F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
 
 
 def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
