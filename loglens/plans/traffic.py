@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators import messages as M
 from loglens.operators import traffic as T
+from loglens.operators.merging import reduce_by_key
 from loglens.operators.ranking import top_n_per_group
 from loglens.session import job_dir
 from loglens.tables import read_table
@@ -125,3 +126,15 @@ def traffic_quarantine_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = T.dedup_parsed(T.parse_records(feed(spark, base_dir), ["topic", "partition", "offset"]))
     return parsed.where(F.col("reason").isNotNull()).groupBy("reason").agg(
         F.count(F.lit(1)).alias("records"))
+
+
+def newer_record(a: tuple, b: tuple) -> tuple:
+    """The record with the later time; ties go to the greater topic, partition and offset."""
+    return max(a, b, key=lambda r: (r.timestamp, r.topic, r.partition, r.offset))
+
+
+def traffic_latest_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest good record of each event and address, wherever it stands in the feed."""
+    good = T.good_records(feed(spark, base_dir), ["timestamp", *M.RECORD_ID], dedup=False)
+    return reduce_by_key(good, ["event", "ip"], newer_record).select(
+        "event", "ip", "timestamp", *M.RECORD_ID, *T.MEASURE_NAMES)

@@ -13,6 +13,7 @@ from loglens.operators import traffic as T
 from loglens.session import job_dir
 from loglens.sinks.keyed_store import KeyedStore
 from loglens.streaming.runner import run_until_done, start
+from loglens.streaming.state import fold_in_order, rocksdb_state
 from loglens.tables import stream_table
 
 
@@ -110,3 +111,68 @@ def traffic_event_time_windows(spark: SparkSession, base_dir: str, lateness: str
     windows = event_time_windows(good_stream(stream_table(spark, base_dir, "traffic_feed"), lateness=lateness))
     run_until_done(run_event_time_windows(windows, f"{d}/checkpoint", f"{d}/out"))
     return KeyedStore(f"{d}/out", WINDOW_KEYS).read(spark, windows.schema)
+
+
+#: Lossy records in a row that open an incident, and others that close it.
+IN_A_ROW = 3
+
+
+def follow_incidents(state: list | None, records: list[list]) -> tuple[list, list[tuple]]:
+    """Fold flow records into an address's incidents.
+
+    The state holds the number of the last incident, whether it is open, when it opened
+    and its records so far, and how many records in a row speak for a change since when.
+    Results are incidents closed among these records, and the one still open after them.
+    """
+    number, is_open, opened, count, row, since = state or [0, False, None, 0, 0, None]
+    made = []
+    for at, *_, lossy in records:
+        count += 1
+        if lossy == is_open:
+            row = 0
+            continue
+        row, since = row + 1, at if row == 0 else since
+        if row == IN_A_ROW:
+            if is_open:
+                made.append((number, opened, since, count - row))
+            else:
+                number, opened, count = number + 1, since, row
+            is_open, row = not is_open, 0
+    if is_open:
+        made.append((number, opened, None, count))
+    return [number, is_open, opened, count, row, since], made
+
+
+def incidents(records: DataFrame) -> DataFrame:
+    """Incidents of each address in a stream of message-log records: times when more than
+    a tenth of its packets had to be sent again, for several records in a row.
+
+    Records count in the order of their own time however late they arrive, and once
+    however often they are delivered.  Returns ``ip, slot, made`` for :func:`run_incidents`.
+    """
+    lossy = F.col("retrans_packets").cast("decimal(20,0)") * 10 > F.col("total_packets")
+    good = T.good_records(records, ["timestamp", *M.RECORD_ID], dedup=False).withColumn("lossy", lossy)
+    return fold_in_order(good, ["ip"], "timestamp", M.RECORD_ID, ["lossy"], follow_incidents,
+                         "incident int, opened_at long, closed_at long, records long", unique=True)
+
+
+def run_incidents(found: DataFrame, checkpoint_dir: str, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    with rocksdb_state(found.sparkSession):
+        return start(found, KeyedStore(out_dir, ["ip", "slot"]).write_batch, checkpoint_dir, "update", trigger)
+
+
+def read_incidents(spark: SparkSession, out_dir: str, found: DataFrame) -> DataFrame:
+    """``ip, incident, opened_at, closed_at, records`` as written so far.  An incident that
+    spans several slots is taken from the last one."""
+    each = KeyedStore(out_dir, ["ip", "slot"]).read(spark, found.schema).select("ip", "slot", F.inline("made"))
+    return each.groupBy("ip", "incident").agg(F.max_by(F.struct("opened_at", "closed_at", "records"), "slot").alias("last")).select(
+        "ip", "incident", F.timestamp_micros("last.opened_at").alias("opened_at"),
+        F.timestamp_micros("last.closed_at").alias("closed_at"), "last.records")
+
+
+def traffic_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each address's packets kept being retransmitted, over the feed read as a stream."""
+    d = job_dir(spark, "traffic_incidents")
+    found = incidents(stream_table(spark, base_dir, "traffic_feed"))
+    run_until_done(run_incidents(found, f"{d}/checkpoint", f"{d}/out"))
+    return read_incidents(spark, f"{d}/out", found)

@@ -196,9 +196,9 @@ def test_touched_totals_resume_after_restart(spark, scratch):
 
     def run():
         s = landing_folder(spark, land, schema, max_files_per_trigger=1)
-        W.run_interval_counts(W.interval_counts(s, "value", "arrived_at", 5), ck, out).awaitTermination()
-        totals = W.touched_totals(KeyedStore(out, ["batch_start", "word"]).read(spark))
-        return sorted((r.batch_start, r.word, r.total) for r in totals.collect())
+        totals = W.touched_totals(s, "value", "arrived_at", 5)
+        W.run_touched_totals(totals, ck, out).awaitTermination()
+        return sorted((r.batch_start, r.word, r.total) for r in W.read_touched_totals(spark, out, totals).collect())
 
     stage(spark, land, 0, ["a b"], t0)
     stage(spark, land, 1, ["b a"], t0 + dt.timedelta(seconds=10))
