@@ -47,13 +47,14 @@ def terms(text: str | None) -> Iterator[list[bytes]]:
 
 
 def _gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``lang, source, term, n, docs`` for the documents of a task."""
+    """``lang, source, term, n, docs`` for the documents of a task.  ``docs`` counts the
+    documents of the language, and stands on one of the term's rows."""
     count, docs, held = defaultdict(Counter), defaultdict(Counter), 0
 
     def rows():
         for (lang, source), n in count.items():
-            d = docs[lang, source]
-            yield pd.DataFrame({"lang": lang, "source": source, "term": list(n), "n": list(n.values()), "docs": [d[t] for t in n]})
+            d = docs[lang]
+            yield pd.DataFrame({"lang": lang, "source": source, "term": list(n), "n": list(n.values()), "docs": [d.pop(t, 0) for t in n]})
 
     for pdf in batches:
         for lang, source, text in zip(pdf["lang"], pdf["source"], pdf["text"]):
@@ -63,7 +64,7 @@ def _gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 counter.update(some)
                 own.update(some)
             held += len(counter)
-            docs[lang, source].update(own)
+            docs[lang].update(own)
             if held > GATHERED:
                 yield from rows()
                 count, docs, held = defaultdict(Counter), defaultdict(Counter), 0
@@ -153,11 +154,12 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, top: int = 50, dige
     counted = spark.read.parquet(folder).withColumn(
         "digest", F.xxhash64("term").bitwiseAND(F.lit(-1 if digest_bits > 63 else (1 << digest_bits) - 1)))
 
-    frequent = reliable_checkpoint(counted.groupBy("lang", "digest").agg(F.sum("docs").alias("docs"))
+    once = counted.where("docs > 0")
+    frequent = reliable_checkpoint(once.groupBy("lang", "digest").agg(F.sum("docs").alias("docs"))
                                    .where(F.col("docs") >= least_docs).select("lang", "digest"))
     small = frequent.count() * 64 <= MAX_BROADCAST_BYTES // 4
     among = lambda df, keys: df.join(F.broadcast(keys) if small else keys, ["lang", "digest"], "left_semi")
-    texts = reliable_checkpoint(among(counted.select("lang", "digest", "term"), frequent).groupBy("lang", "digest").agg(
+    texts = reliable_checkpoint(among(once.select("lang", "digest", "term"), frequent).groupBy("lang", "digest").agg(
         F.min("term").alias("term"), F.max("term").alias("last")))
     shared = texts.where("term <> last").select("lang", "digest")
     single = texts.where("term = last").select("lang", "digest", "term")
