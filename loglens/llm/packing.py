@@ -9,11 +9,14 @@ documents it leaves over are laid end to end and cut where a sequence is full.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,58 +26,65 @@ from loglens.tables import read_table
 
 #: Tokens by which lengths are told apart.
 GRAIN = 32
-#: Words whose ids a task remembers.
-REMEMBERED = 250_000
+#: Words, and pieces of words, whose ids a task remembers.
+REMEMBERED = 200_000
+#: What Python takes for white space and the tokenizer doesn't.
+_KEPT = re.compile("[\x1c-\x1f]")
+_WHITE = re.compile(r"[^\S\x1c-\x1f]+")
+#: Characters that both know for letters or not; about newer ones they may differ.
+_LATIN = re.compile("[\0-\u024f]*")
 
 
 class WordTokenizer:
-    """A tokenizer whose tokens never span white space, used word by word so that
-    each word is looked up once and remembered."""
+    """A tokenizer whose tokens never span white space, used word by word.  New words are
+    normalised and cut by the tokenizer's own pattern, so that each piece is looked up
+    once and remembered."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Regex, Tokenizer, pre_tokenizers
 
-        self.encode = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        self.stop = self._ids("\x01")
+        self.whole = Tokenizer.from_file(path)
+        self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
+        self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        with open(path, encoding="utf-8") as f:
+            cut = json.load(f)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.cut, self.cut_any = regex.compile(cut), pre_tokenizers.Split(Regex(cut), "removed", invert=True)
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> list[int]:
-        return self.encode.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.whole.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u2").tobytes()
 
     def _learn(self, words: list[str]) -> None:
-        # one call for many words; a control character stands between them
-        plain = [w for w in words if "\x01" not in w] if len(self.stop) == 1 else []
-        if plain:
-            ids = np.array(self._ids(" \x01 ".join(plain)), "<u2")
-            parts = np.split(ids, np.flatnonzero(ids == self.stop[0]))
-            if len(parts) == len(plain):
-                self.known.update((w, p[k > 0:].tobytes()) for k, (w, p) in enumerate(zip(plain, parts)))
-        for w in words:
-            if w not in self.known:
-                self.known[w] = np.array(self._ids(w), "<u2").tobytes()
+        plain = self.whole.normalizer.normalize_str(" ".join(words)).split(" ")
+        cut = [self.cut.findall(w) if _LATIN.fullmatch(w) else [p for p, _ in self.cut_any.pre_tokenize_str(w)] for w in plain]
+        if new := list({p for ps in cut for p in ps}.difference(self.pieces)):
+            # in this form a space is the letter G with a dot, which nothing else becomes
+            coded = self.as_bytes.pre_tokenize_str(" ".join(new))[0][0].split("\u0120")
+            lookup = self.whole.model.tokenize
+            self.pieces.update((p, np.array([t.id for t in lookup(c)], "<u2").tobytes()) for p, c in zip(new, coded))
+        pieces = self.pieces
+        self.words.update((w, b"".join([pieces[p] for p in ps])) for w, ps in zip(words, cut))
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as 16-bit numbers."""
-        words = [(t or "").split() for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        if new := list({w for ws in words for w in ws}.difference(self.known)):
+        for memory in (self.words, self.pieces):
+            if len(memory) > REMEMBERED:
+                memory.clear()
+        words = [[] if not t or any(s in t for s in self.special) else
+                 [w for w in _WHITE.split(t) if w] if _KEPT.search(t) else t.split() for t in texts]
+        if new := list({w for ws in words for w in ws}.difference(self.words)):
             self._learn(new)
-        known = self.known
-        return [b"".join([known[w] for w in ws]) for ws in words]
-
-
-#: Loaded tokenizers; a Python worker keeps them from task to task.
-_tokenizers: dict[str, WordTokenizer] = {}
+        known = self.words
+        # special tokens are found before words are, so such texts take the plain way
+        return [b"".join([known[w] for w in ws]) if ws or not t else self._whole(t) for t, ws in zip(texts, words)]
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """``doc_id, tokens, ids``: the ids of each text, then ``end_id``, in 16 bits each."""
 
     def run(batches):
-        if tokenizer not in _tokenizers:
-            _tokenizers[tokenizer] = WordTokenizer(tokenizer)
-        encode = _tokenizers[tokenizer]
+        encode = WordTokenizer(tokenizer)  # and not kept for later tasks, with all that it remembers
         end = np.array([end_id], "<u2").tobytes()
         for pdf in batches:
             for at in range(0, len(pdf), 500):
@@ -82,7 +92,9 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 ids = [x + end for x in encode(list(part["text"]))]
                 yield pd.DataFrame({"doc_id": part["doc_id"], "tokens": [len(x) // 2 for x in ids], "ids": ids})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, tokens long, ids binary")
+    # ids travel as text: beside a null, pandas would round large numbers
+    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        run, "doc_id string, tokens long, ids binary").withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def mixtures(bins: int) -> np.ndarray:
@@ -206,8 +218,9 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: int = 2) -
                     rows.append((doc, p["start"], p["length"], zlib.crc32(part), tokens, p["sequence_id"], p["offset"], part))
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"])
 
-    return tokens.join(by_row, "row").select("doc_id", "tokens", "ids", "pieces").mapInPandas(
-        cut_ids, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary")
+    return tokens.join(by_row, "row").select(F.col("doc_id").cast("string"), "tokens", "ids", "pieces").mapInPandas(
+        cut_ids, "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
+                 "ids binary").withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def _running_total(df: DataFrame) -> DataFrame:

@@ -318,6 +318,26 @@ def test_words_with_one_code_are_told_apart_by_how_common_they_are(spark, monkey
     assert got[3] == got[4] == 0
 
 
+def test_ids_equal_the_tokenizers_own():
+    """For every control character, for letters, marks and digits of many scripts, and for
+    the names of special tokens."""
+    from tokenizers import Tokenizer
+
+    path = packing.default_tokenizer()
+    texts = [f"A{c}b {c} {c}'s1{c}" for c in map(chr, [*range(0x700), *range(0x2000, 0x3100), 0xFEFF, 0x1D7D8, 0x1F600])]
+    texts += ["x<|endoftext|>y  Z", "<|ENDOFTEXT|>", "''s 'sx ''ll l'd\u0301 \u00e9 e\u0301 \u039f\u0394\u039f\u03a3", "", "\x1c \n"]
+    want = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    got = packing.WordTokenizer(path)(texts)
+    assert [np.frombuffer(g, "<u2").tolist() for g in got] == [w.ids for w in want]
+
+
+def test_packing_keeps_large_ids_beside_missing_ones(spark):
+    big = (1 << 60) + 1
+    rows = spark.createDataFrame([(None, "a"), (big, "b c"), (big + 1, None)], "doc_id long, text string").coalesce(1)
+    got = packing.pack(rows, packing.default_tokenizer()).collect()
+    assert {(r.doc_id, r.doc_tokens) for r in got} == {(None, 2), (big, 3), (big + 1, 1)}
+
+
 def test_packing_keeps_every_token_once(docs, empty):
     from tokenizers import Tokenizer
 
