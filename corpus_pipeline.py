@@ -15,18 +15,20 @@ from loglens.session import job_dir, reliable_checkpoint
 from loglens.tables import read_table
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """Rows told apart by id and text, as an id may be missing or stand for several texts."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", F.col("doc_id").isNull(), "text", F.col("text").isNull()))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality scorer takes for prose."""
     return quality.good_documents(docs).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, and all that are in no group.
-
-    Rows are told apart by id and text, so an id may be missing or stand for several
-    texts.  The row with the smallest id stays, and of equal rows one.
-    """
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", F.col("doc_id").isNull(), "text", F.col("text").isNull()))
+    """One document of each group of near-duplicates, and all that are in no group.  The
+    row with the smallest id stays, and of equal rows one."""
+    rows = _with_row_key(docs)
     groups = near_dedup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
     ids = rows.groupBy("_row").agg(F.first("doc_id").alias("id"), F.count("*").alias("n"))
     first = F.struct(F.col("id").isNull(), "id", "_row")
@@ -45,8 +47,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontamination.benchmark_matches(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = _with_row_key(docs)
+    leaks = decontamination.benchmark_matches(
+        rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
