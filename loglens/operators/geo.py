@@ -15,11 +15,12 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import field, ip_to_long, parse_long, split_fields
 from loglens.operators.sizing import MAX_BROADCAST_BYTES, ROW_OVERHEAD_BYTES, row_bytes
+from loglens.session import reliable_checkpoint
 
 # Exploded (range, bucket) rows above which the bucket table is not broadcast
 # (each row is three longs).
@@ -241,6 +242,25 @@ def overlapping_pairs(rules: DataFrame, plan: BucketPlan | None = None) -> DataF
     )
 
 
+def any_overlap(rules: DataFrame) -> bool:
+    """Whether two rule lines share an address, from one sort by start.
+
+    A rule overlaps an earlier one exactly if it starts no later than the furthest end so
+    far.  That maximum runs within each partition of the sorted rules, and then over one
+    row for each partition, so a rule that covers all others costs no more than any.
+    """
+    placed = reliable_checkpoint(usable_rules(rules).select("start_num", "end_num").orderBy("start_num", "end_num")
+                                 .withColumn("_row", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_part", F.shiftrightunsigned("_row", 33))
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    inside = F.max("end_num").over(earlier(Window.partitionBy("_part").orderBy("_row")))
+    parts = placed.withColumn("_reach", inside).groupBy("_part").agg(
+        F.max(F.coalesce(F.col("start_num") <= F.col("_reach"), F.lit(False))).alias("found"),
+        F.min("start_num").alias("first"), F.max("end_num").alias("last"))
+    across = F.coalesce(F.col("first") <= F.max("last").over(earlier(Window.orderBy("_part"))), F.lit(False))
+    return bool(parts.withColumn("across", across).agg(F.max(F.col("found") | F.col("across"))).first()[0])
+
+
 class RuleTableError(ValueError):
     """The IP rule table cannot be used for lookups."""
 
@@ -250,7 +270,7 @@ def validate_rules(rules: DataFrame, min_fields: int = 7) -> BucketPlan:
 
     ``min_fields`` is the number of fields a line needs (7 up to the
     province, 10 up to the network provider).  One aggregate checks the
-    lines and sizes the buckets; one lookup looks for an overlap.  Returns
+    lines and sizes the buckets; one sort looks for an overlap.  Returns
     the bucket plan, to be reused by the lookups that follow.
     """
     profile = _rule_profile(rules, min_fields)
@@ -261,7 +281,7 @@ def validate_rules(rules: DataFrame, min_fields: int = 7) -> BucketPlan:
             f"bounds, {bad['reversed']} with start above end"
         )
     plan = _plan_classes(profile)
-    if overlapping_pairs(rules, plan).limit(1).count():
+    if any_overlap(rules):
         raise RuleTableError("two rules share at least one address")
     return plan
 

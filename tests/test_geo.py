@@ -174,3 +174,14 @@ def test_narrow_bucket_path_keeps_every_rule_line(spark, monkeypatch):
     assert bare == 4
     anti = G.range_lookup(pts, rules, "ip_num", "left_anti").collect()
     assert [r.ip_num for r in anti] == [30]
+
+
+@pytest.mark.parametrize("rules, overlap", [
+    ([(10 * i, 10 * i + 9) for i in range(500)], False),
+    ([(10 * i, 10 * i + 9) for i in range(500)] + [(0, 4999)], True),       # one covers all others
+    ([(10 * i, 10 * i + 9) for i in range(500)] + [(4999, 6000)], True),    # they share one address
+    ([(5, 5), (5, 5)], True), ([(5, 5), (6, 6), (None, 7), (9, 8)], False), ([], False)])
+def test_any_overlap(spark, rules, overlap):
+    df = spark.createDataFrame(rules, "start_num long, end_num long").repartition(5)
+    assert G.any_overlap(df) is overlap
+    assert (G.overlapping_pairs(df).count() > 0) is overlap

@@ -154,6 +154,35 @@ def test_keyed_store_retry_is_idempotent(spark, scratch):
     assert sorted(store.compact_to(spark, f"{scratch}/compact").collect()) == [("x", 5), ("y", 2)]
 
 
+def test_compaction_bounds_what_a_read_costs(spark, scratch):
+    store = KeyedStore(f"{scratch}/store", ["k"], compact_every=4)
+    plain = KeyedStore(f"{scratch}/plain", ["k"])
+    for b in range(10):
+        rows = spark.createDataFrame([(f"k{b % 3}", b), (None, b), (f"own{b}", b)], "k string, v long").coalesce(1)
+        for s in (store, plain):
+            s.write_batch(rows, b)
+        assert_same_bag(store.read(spark).collect(), plain.read(spark).collect())
+    assert store._rows(spark, None).where("v <= 7").select(F.input_file_name().alias("f")).where(
+        "f not like '%_compacted/up_to=7/%'").isEmpty()  # older batches are not read again
+    assert spark.read.parquet(f"{scratch}/store_compacted").where("up_to = 7").count() == 12
+
+
+def test_a_compaction_that_fails_changes_nothing(spark, scratch, monkeypatch):
+    store = KeyedStore(f"{scratch}/store", ["k"])
+    store.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"), 0)
+    store.compact(spark)
+    store.write_batch(spark.createDataFrame([("a", 2)], "k string, v long"), 1)
+    broken = lambda rows: KeyedStore._latest(store, rows).withColumn("v", F.when(F.col("v") == 2, F.raise_error(F.lit("lost"))).otherwise(F.col("v")))
+    monkeypatch.setattr(store, "_latest", broken)
+    with pytest.raises(Exception, match="lost"):
+        store.compact(spark)
+    monkeypatch.undo()
+    assert sorted(store.read(spark).collect()) == [("a", 2), ("b", 1)]
+    store.compact(spark)
+    store.compact(spark)
+    assert sorted(store.read(spark).collect()) == [("a", 2), ("b", 1)]
+
+
 def test_event_time_windows_drop_records_past_the_lateness_bound(spark, scratch):
     """A record older than the watermark is dropped; windows close once."""
     from loglens.streaming import traffic as ST
