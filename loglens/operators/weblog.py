@@ -7,7 +7,7 @@ distinct URL instead of once per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import (
@@ -22,6 +22,10 @@ from loglens.functions import (
 )
 from loglens.operators.ranking import top_n, top_n_per_group
 from loglens.operators.sizing import broadcast_if_small
+from loglens.session import reliable_checkpoint
+
+#: Distinct prefix lengths up to which URLs are cut to each of them.
+MOST_CUTS = 8
 
 
 def log_fields(lines: DataFrame, strip_cr: bool = False) -> DataFrame:
@@ -101,24 +105,57 @@ def top_urls_overall(lines: DataFrame, n: int = 10) -> DataFrame:
 def prefix_matches(hits: DataFrame, prefixes: DataFrame) -> DataFrame:
     """``prefix, url, hits`` for every URL of ``hits`` that starts with a prefix.
 
-    A ``startswith`` condition would plan as a nested-loop join.  Instead the
-    URL is cut to each distinct prefix length and equi-joined on
-    ``(length, text)``: every (URL, prefix) match is found exactly once, case
-    sensitively, and the join is a hash join.  The set of lengths is bounded by
-    the longest prefix; the prefix table is broadcast only behind a row count.
+    A ``startswith`` condition would plan as a nested-loop join.  Prefixes of a few
+    lengths are found by cutting each URL to each length and a hash join on what is
+    left.  With more than ``MOST_CUTS`` lengths that would multiply the URLs, so each
+    one is looked up once, in the tree that the prefixes form.
     """
-    p = prefixes.select("prefix").where(F.col("prefix").isNotNull()).distinct().withColumn(
-        "_plen", F.length("prefix")
-    )
-    lengths = sorted(r[0] for r in p.select("_plen").distinct().collect())
+    p = prefixes.select("prefix").where(F.col("prefix").isNotNull()).distinct()
+    lengths = [r[0] for r in p.select(F.length("prefix")).distinct().limit(MOST_CUTS + 1).collect()]
     if not lengths:
         return hits.sparkSession.createDataFrame([], "prefix string, url string, hits bigint")
+    if len(lengths) > MOST_CUTS:
+        return tree_matches(hits, p)
     cut = (
         hits.withColumn("_plen", F.explode(F.array(*[F.lit(n) for n in lengths])))
         .where(F.length("url") >= F.col("_plen"))
         .withColumn("prefix", F.substring("url", 1, F.col("_plen")))
     )
-    return cut.join(broadcast_if_small(p), ["_plen", "prefix"]).select("prefix", "url", "hits")
+    return cut.join(broadcast_if_small(p), "prefix").select("prefix", "url", "hits")
+
+
+def enclosing_prefixes(prefixes: DataFrame) -> DataFrame:
+    """``prefix, path``: each distinct prefix with those that it starts with, itself
+    included, shortest first: its path from the root of the prefix tree."""
+    cuts = prefixes.select(F.col("prefix").alias("_whole"), F.explode(F.sequence(F.lit(0), F.length("prefix"))).alias("_n"))
+    return (cuts.withColumn("prefix", F.left("_whole", F.col("_n"))).join(prefixes, "prefix", "left_semi")
+            .groupBy("_whole").agg(F.sort_array(F.collect_list("prefix")).alias("path"))
+            .withColumnRenamed("_whole", "prefix"))
+
+
+def tree_matches(hits: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """As :func:`prefix_matches`, for distinct prefixes of any number of lengths.
+
+    URLs and prefixes are sorted together.  All prefixes of a URL lie on the tree path
+    of the last prefix before it: whatever stands between a prefix and a URL that
+    starts with it starts with it as well.  The last prefix is carried on within each
+    partition, and from one to the next over one row for each partition.
+    """
+    tree = enclosing_prefixes(prefixes).select(
+        F.col("prefix").alias("text"), F.lit(None).cast("bigint").alias("hits"), "path")
+    urls = hits.where(F.col("url").isNotNull()).select(
+        F.col("url").alias("text"), "hits", F.lit(None).cast("array<string>").alias("path"))
+    placed = reliable_checkpoint(tree.union(urls).orderBy("text", F.col("path").isNull())
+                                 .withColumn("_row", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_part", F.shiftrightunsigned("_row", 33))
+    last = F.last("path", ignorenulls=True)
+    carried = placed.groupBy("_part").agg(F.max_by("path", F.when(F.col("path").isNotNull(), F.col("_row"))).alias("path"))
+    carried = carried.select("_part", last.over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"))
+    found = placed.withColumn("path", last.over(Window.partitionBy("_part").orderBy("_row"))).where("hits is not null")
+    return (found.join(F.broadcast(carried), "_part")
+            .select(F.explode(F.coalesce("path", "_carried")).alias("prefix"), F.col("text").alias("url"), "hits")
+            .where(F.col("url").startswith(F.col("prefix"))))
 
 
 def prefix_top_urls(lines: DataFrame, prefixes: DataFrame, n: int = 3) -> DataFrame:

@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.functions.sql import register_sql_functions
 from loglens.operators import geo as G
 from loglens.operators.ranking import top_n_per_group
 from loglens.session import job_dir, reliable_checkpoint
@@ -59,6 +60,17 @@ matched AS (
   WHERE acc.ip_num IS NOT NULL
 )"""
 
+#: Requests of each /16 network to each host, in Spark SQL over view access_log.
+NETWORK_HOSTS = """
+SELECT shiftright(ip_number(get(f, 1)), 16) AS network, get(f, 2) AS host, count(*) AS requests
+FROM (SELECT log_fields(value, '|') AS f FROM access_log)
+WHERE ip_number(get(f, 1)) IS NOT NULL
+GROUP BY ALL HAVING count(*) >= :least"""
+
+NETWORK_HOST_REQUESTS_SQL = "WITH " + _GEO_SQL + """
+SELECT ip_num >> 16 AS network, host, count(*) AS requests FROM acc WHERE ip_num IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2"""
+
 ACCESS_ADDRESS_NUMBERS_SQL = "WITH " + _GEO_SQL + "\nSELECT ip, ip_num FROM acc"
 
 ADDRESS_RULE_LOOKUP_SQL = "WITH " + _GEO_SQL + """
@@ -320,3 +332,17 @@ def access_line_status(spark: SparkSession, base_dir: str) -> DataFrame:
     ``malformed_address``), from the same single pass as the load."""
     _, stats = _load_counts(spark, base_dir, None)
     return stats.select("kind", F.col("lines").cast("bigint").alias("lines"))
+
+
+def access_log_sql(spark: SparkSession, base_dir: str, sql: str, args: dict | None = None) -> DataFrame:
+    """Run the caller's ``sql`` on view ``access_log`` (``value``), with the library's
+    parsing rules as functions and ``args`` as the values of its ``:name`` parameters."""
+    register_sql_functions(spark)
+    read_table(spark, base_dir, "access_log").createOrReplaceTempView("access_log")
+    return spark.sql(sql, args or {})
+
+
+def network_host_requests(spark: SparkSession, base_dir: str, least: int = 2) -> DataFrame:
+    """``network, host, requests``: hosts that a /16 address network asked for at least
+    ``least`` times."""
+    return access_log_sql(spark, base_dir, NETWORK_HOSTS, {"least": least})

@@ -122,10 +122,11 @@ def person_top_two_text_age(spark: SparkSession, base_dir: str, out_dir: str | N
 
 
 def person_view_sql(spark: SparkSession, base_dir: str, sql: str = DEFAULT_PERSON_VIEW_SQL,
-                    view: str = "person") -> DataFrame:
-    """Register the typed person rows as view ``view`` and run ``sql`` on it."""
+                    view: str = "person", args: dict | None = None) -> DataFrame:
+    """Register the typed person rows as view ``view`` and run ``sql`` on it, with
+    ``args`` as the values of its ``:name`` parameters."""
     Pp.typed_people(person_lines(spark, base_dir)).createOrReplaceTempView(view)
-    return spark.sql(sql)
+    return spark.sql(sql, args or {})
 
 
 def scored_two_key_sort(spark: SparkSession, base_dir: str) -> DataFrame:

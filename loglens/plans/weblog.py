@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions import url_host
@@ -139,21 +139,27 @@ def distinct_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.distinct_hosts(url_log(spark, base_dir))
 
 
-def url_host_parse(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every line's URL with its host (null when the URL has none); the
-    lines without a URL and the URLs without a host are counted and logged."""
-    log.info("url host parse: %s", url_host_parse_stats(spark, base_dir))
-    return W.url_with_host(url_log(spark, base_dir))
+def _skipped() -> list[Column]:
+    url = F.col("url")
+    return [F.count_if(url.isNull()).alias("lines_without_url"),
+            F.count_if(url.isNotNull() & F.col("host").isNull()).alias("urls_without_host")]
+
+
+def url_host_parse(spark: SparkSession, base_dir: str, skipped: Observation | None = None) -> DataFrame:
+    """Every line's URL with its host (null when the URL has none).
+
+    The same pass counts ``lines_without_url`` and ``urls_without_host``: once the
+    result has been written or collected, ``skipped.get`` holds them.
+    """
+    urls = W.log_fields(url_log(spark, base_dir)).select(F.get("fields", 1).alias("url")).withColumn("host", url_host("url"))
+    return urls.observe(skipped or Observation(), *_skipped()).where(F.col("url").isNotNull())
 
 
 def url_host_parse_stats(spark: SparkSession, base_dir: str) -> dict[str, int]:
-    """Lines without a URL field and lines whose URL has no host, in one pass."""
-    f = W.log_fields(url_log(spark, base_dir)).select(F.get("fields", 1).alias("url"))
-    r = f.select(
-        F.count(F.when(F.col("url").isNull(), 1)).alias("no_url"),
-        F.count(F.when(F.col("url").isNotNull() & url_host("url").isNull(), 1)).alias("no_host"),
-    ).first()
-    return {"lines_without_url": r["no_url"], "urls_without_host": r["no_host"]}
+    """Lines without a URL field and lines whose URL has no host, without the URLs."""
+    skipped = Observation()
+    url_host_parse(spark, base_dir, skipped).write.format("noop").mode("overwrite").save()
+    return skipped.get
 
 
 def host_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:

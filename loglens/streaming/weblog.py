@@ -26,9 +26,12 @@ def run_host_top_urls(lines: DataFrame, checkpoint_dir: str, out_dir: str, n: in
     fall, so a URL outside a host's previous top ``n`` that did not change
     cannot enter it: the new top ``n`` is taken from the previous snapshot
     plus the changed URLs, and the full result is rewritten as a new
-    snapshot after every batch.
+    snapshot after every batch.  Each micro-batch reports its lines without a URL as
+    ``lines_without_url`` (see :func:`~loglens.streaming.runner.batch_reports`).
     """
-    counts = W.url_lines(lines).groupBy("url").agg(F.count(F.lit(1)).alias("hits"))
+    urls = W.log_fields(lines).select(F.get("fields", 1).alias("url"))
+    urls = urls.observe("url_lines", F.count_if(F.col("url").isNull()).alias("lines_without_url"))
+    counts = urls.where(F.col("url").isNotNull()).groupBy("url").agg(F.count(F.lit(1)).alias("hits"))
     store = SnapshotStore(out_dir)
 
     def write(changed: DataFrame, batch_id: int) -> None:

@@ -45,6 +45,7 @@ CASES = {
     "word_count_rarest_first": (text.word_count_rarest_first, text.WORD_COUNT_RAREST_FIRST_SQL),
     "top_words": (text.top_words, text.TOP_WORDS_SQL),
     "document_word_counts": (text.document_word_counts, text.DOCUMENT_WORD_COUNTS_SQL),
+    "network_host_requests": (geo.network_host_requests, geo.NETWORK_HOST_REQUESTS_SQL),
     "access_line_status": (geo.access_line_status, geo.ACCESS_LINE_STATUS_SQL),
     "ip_rule_load": (geo.ip_rule_load, geo.IP_RULE_LOAD_SQL),
     "stream_province_counts": (stream_weblog.stream_province_counts, geo.STREAM_PROVINCE_COUNTS_SQL),
