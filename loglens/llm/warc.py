@@ -3,12 +3,13 @@
 An archive is a run of gzip members, one a record, or of plain records.  The
 reader checks every record.  Where a check fails it looks for the next member or
 version line that holds a valid record, goes on from there, and reports the bytes
-in between as a gap.
+in between as a gap.  Within a member the same holds for each of its records.
 """
 
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import gzip
 import hashlib
 import re
@@ -23,6 +24,7 @@ from loglens.session import job_dir
 from loglens.tables import read_table
 
 VERSION = b"WARC/1.1\r\n"
+_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 #: An empty gzip member stands between two records in a file, as the text writer
 #: wants a separator; readers pass over it.
@@ -32,9 +34,9 @@ RECORDS_A_FILE = 5000
 
 
 def record(kind: str, page: int | str, url: str | None, payload: bytes, digest: str, size: int,
-           refers: int | str | None) -> bytes:
+           refers: int | str | None, date: str = "1970-01-01T00:00:00Z") -> bytes:
     """One gzip member with a record; a revisit leaves its payload out."""
-    fields = [("WARC-Type", kind), ("WARC-Record-ID", f"<urn:page:{page}>"),
+    fields = [("WARC-Type", kind), ("WARC-Record-ID", f"<urn:page:{page}>"), ("WARC-Date", date),
               ("WARC-Target-URI", re.sub(r"[\x00-\x20]", lambda m: f"%{ord(m[0]):02X}", url) if url else None),
               ("WARC-Payload-Digest", f"sha1:{digest}"), ("WARC-Payload-Length", size),
               ("WARC-Refers-To", None if refers is None else f"<urn:page:{refers}>"),
@@ -43,15 +45,16 @@ def record(kind: str, page: int | str, url: str | None, payload: bytes, digest:
     return gzip.compress(VERSION + head + b"\r\n" + payload + b"\r\n\r\n", 4, mtime=0)
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
+def write_archives(pages: DataFrame, path: str, date: dt.datetime | None = None) -> None:
     """Write ``page_id, url, html`` as archives of gzip members in folder ``path``.
 
     Of pages with equal html (null: empty) the one with the largest id is written
     in full, the others as revisits that refer to it.  Only hashes are compared
     across pages, so a payload that many pages share doesn't crowd one task.
     Repeated rows get a record each.  A page without an id is written in full, under
-    an empty one.
+    an empty one.  ``date`` is when the pages were fetched, by default now.
     """
+    stamp = (date or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("html")).withColumn(
         "sha1", F.sha1("html"))
     hashed = pages.select("page_id", "sha1")
@@ -63,8 +66,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
             out = []
             for page, url, html, sha1, refers in zip(*(pdf[c] for c in ("page_id", "url", "html", "sha1", "refers"))):
                 digest = base64.b32encode(bytes.fromhex(sha1)).decode()
-                out.append(record("response", page, url, html, digest, len(html), None) if refers is None
-                           else record("revisit", page, url, b"", digest, len(html), refers))
+                out.append(record("response", page, url, html, digest, len(html), None, stamp) if refers is None
+                           else record("revisit", page, url, b"", digest, len(html), refers, stamp))
             yield pd.DataFrame({"member": out})
 
     # ids as text: a column of numbers with nulls would lose digits in pandas
@@ -76,22 +79,51 @@ def write_archives(pages: DataFrame, path: str) -> None:
      .option("encoding", "ISO-8859-1").option("lineSep", _BETWEEN.decode("latin-1")).text(path))
 
 
-def _member(data: memoryview, at: int, step: int = 1 << 16) -> tuple[bytes, int] | None:
-    """Content and end of the gzip member at ``at``; None if it is damaged."""
+def _member(data: memoryview, at: int, step: int = 1 << 16) -> tuple[bytes, int | None]:
+    """Content and end of the gzip member at ``at``.  If it is damaged, the content up
+    to there and None."""
     d, out = zlib.decompressobj(31), []
-    try:
-        while not d.eof:
-            if at >= len(data):
-                return None
+    while not d.eof and at < len(data):
+        before = d.copy()
+        try:
             out.append(d.decompress(data[at:at + step]))
-            at += step
-    except zlib.error:
+        except zlib.error:
+            if step == 1:
+                return b"".join(out), None
+            d, step = before, max(1, step >> 4)
+            continue
+        at += step
+    return b"".join(out), min(at, len(data)) - len(d.unused_data) if d.eof else None
+
+
+def _digest_fits(digest: str, data: bytes) -> bool | None:
+    """Whether ``data`` has the digest (``sha1:...``, in base 32 or 16); None if that
+    can't be told."""
+    name, _, value = digest.partition(":")
+    if name.lower() not in ("md5", "sha1", "sha256", "sha512"):
         return None
-    return b"".join(out), min(at, len(data)) - len(d.unused_data)
+    own = hashlib.new(name.lower(), data).digest()
+    return value.rstrip("=").upper() in (base64.b32encode(own).decode().rstrip("="), own.hex().upper())
+
+
+def _unchunked(body: bytes) -> bytes | None:
+    """The content of a body that was sent in chunks; None if it isn't one."""
+    out, at = [], 0
+    while size := re.compile(rb"([0-9A-Fa-f]{1,15})[^\r\n]*\r\n").match(body, at):
+        n = int(size[1], 16)
+        if not n:
+            return b"".join(out)
+        out.append(body[size.end():size.end() + n])
+        at = size.end() + n + 2
+    return None
 
 
-def _record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
-    """Fields, payload and end of the record at ``at``; None if a check fails."""
+def _record(data: bytes, at: int, sure: bool = False) -> tuple[dict[str, str], bytes, int] | None:
+    """Fields, payload and end of the record at ``at``; None if a check fails.
+
+    The payload of an HTTP response is its body, without headers and chunk sizes.  The
+    digest may be that of the body as it was sent.  With ``sure``, a record that has no
+    digest to check fails as well."""
     head = data.find(b"\r\n\r\n", at)
     if head < 0 or not re.match(rb"WARC/1\.[01]\r\n", data[at:at + 10]):
         return None
@@ -101,36 +133,69 @@ def _record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
     if not re.fullmatch("[0-9]{1,18}", size):
         return None
     end = head + 4 + int(size)
-    payload = data[head + 4:end]
+    block = payload = data[head + 4:end]
     if data[end:end + 4] != b"\r\n\r\n":
         return None
-    own = fields.get("warc-payload-digest", "")
-    if fields.get("warc-type") != "revisit" and own.startswith("sha1:"):
-        if base64.b32encode(hashlib.sha1(payload).digest()).decode() != own[5:]:
-            return None
+    forms = [block]
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        headers, _, payload = block.partition(b"\r\n\r\n")
+        forms = [payload]
+        if re.search(rb"(?im)^transfer-encoding:.*chunked", headers) and (plain := _unchunked(payload)) is not None:
+            payload = plain
+            forms.append(plain)
+    checks = [_digest_fits(fields["warc-block-digest"], block)] if "warc-block-digest" in fields else []
+    if "warc-payload-digest" in fields and fields.get("warc-type") != "revisit":
+        fits = [_digest_fits(fields["warc-payload-digest"], x) for x in forms]
+        checks.append(True if True in fits else fits[0])
+    if False in checks or sure and True not in checks:
+        return None
     return fields, payload, end + 4
 
 
+def _records(data: bytes, sure: bool = False) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
+    """As ``salvage``, for records that are not compressed."""
+    at, gap = 0, None
+    while at < len(data):
+        one = _record(data, at, sure)
+        if one is None:
+            gap = at if gap is None else gap
+            after = _VERSION.search(data, at + 1)
+            at = after.start() if after else len(data)
+            continue
+        if gap is not None:
+            yield gap, at, None, b""
+            gap = None
+        yield at, one[2], one[0], one[1]
+        at = one[2]
+    if gap is not None:
+        yield gap, at, None, b""
+
+
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
     """``start, end, fields, payload`` of every valid record of an archive, and of
-    every gap between them, which has no fields."""
+    every gap between them, which has no fields.
+
+    Records in a gzip member have the bounds of the member, and so have gaps between
+    them.  A member that can't be read to its end still gives the records before the
+    damage if their digests fit, but for one that nothing follows, as the member's own
+    check was for that one; the gap then begins with that member."""
     at, gap, view = 0, None, memoryview(data)
     while at < len(data):
         found, end = [], None
         if data[at:at + 3] == b"\x1f\x8b\x08":
-            member = _member(view, at)
-            if member:
-                content, place = member[0], 0
-                while place < len(content) and (one := _record(content, place)):
-                    found.append(one[:2])
-                    place = one[2]
-                end = member[1] if place == len(content) else None
+            content, end = _member(view, at)
+            found = [(fields, payload) for _, stop, fields, payload in _records(content, sure=end is None)
+                     if end is not None or stop < len(content)]
+            if not any(fields for fields, _ in found) and content:
+                end = None
         elif one := _record(data, at):
             found, end = [one[:2]], one[2]
         if end is None:
             gap = at if gap is None else gap
             after = _START.search(data, at + 1)
-            at = after.start() if after else len(data)
+            after = after.start() if after else len(data)
+            yield from ((at, after, *one) for one in found if one[0])
+            at = after
             continue
         if gap is not None:
             yield gap, at, None, b""

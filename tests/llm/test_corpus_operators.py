@@ -164,6 +164,53 @@ def test_damaged_archives_lose_only_damaged_records():
     assert list(warc.salvage(b"")) == []
 
 
+def http_record(number, body, sent=None, headers="", digest=None):
+    """A made-up record of a web server's answer, as crawlers write it."""
+    digest = digest or "sha1:" + base64.b32encode(hashlib.sha1(body).digest()).decode()
+    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n{headers}\r\n".encode() + (body if sent is None else sent)
+    return (f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x:{number}>\r\nWARC-Date: 2024-01-01T00:00:00Z\r\n"
+            f"Content-Type: application/http; msgtype=response\r\nWARC-Payload-Digest: {digest}\r\n"
+            f"Content-Length: {len(block)}\r\n\r\n").encode() + block + b"\r\n\r\n"
+
+
+def test_http_answers_are_read_by_their_body():
+    body = b"<p>one</p>\r\n\r\ntwo.."
+    sent = b"5\r\n" + body[:5] + b"\r\nc;x=1\r\n" + body[5:17] + b"\r\n2\r\n" + body[17:] + b"\r\n0\r\n\r\n"
+    chunked = "Transfer-Encoding: chunked\r\n"
+    data = b"".join([http_record(0, body), http_record(1, body, sent, chunked),
+                     http_record(2, body, sent, chunked, "sha1:" + hashlib.sha1(sent).hexdigest()),
+                     http_record(3, body, digest="sha256:" + hashlib.sha256(body).hexdigest()),
+                     http_record(4, body, digest="other:1"), http_record(5, b"")])
+    for archive in (data, gzip.compress(data)):
+        assert [payload for _, _, fields, payload in warc.salvage(archive) if fields] == [body] * 5 + [b""]
+        assert all(fields for _, _, fields, _ in warc.salvage(archive))
+
+
+def test_a_member_loses_only_its_damaged_record():
+    rng = random.Random(4)
+    bodies = [rng.randbytes(3000) for _ in range(3)]
+    records = [http_record(i, b) for i, b in enumerate(bodies)]
+    damaged = bytearray(b"".join(records))
+    damaged[len(records[0]) + 1000] ^= 0xFF  # damaged on purpose, before it is compressed
+    after = gzip.compress(http_record(3, b"after"))
+    member = gzip.compress(bytes(damaged))
+    found = list(warc.salvage(member + after))
+    assert [p for _, _, f, p in found if f] == [bodies[0], bodies[2], b"after"]
+    assert [(a, b) for a, b, f, _ in found if not f] == [(0, len(member))]
+
+    broken = bytearray(gzip.compress(b"".join(records)))
+    size = len(broken)
+    broken[2 * size // 3 - 200:2 * size // 3] = bytes(200)  # damaged on purpose, after it is compressed
+    found = list(warc.salvage(bytes(broken) + after))
+    assert [p for _, _, f, p in found if f] == [bodies[0], b"after"]
+    assert [(a, b) for a, b, f, _ in found if not f] == [(0, size)]
+
+
+def test_archives_of_an_empty_table_hold_nothing(spark, scratch):
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/a")
+    assert warc.archived_pages(warc.read_archives(spark, f"{scratch}/a")).collect() == []
+
+
 def test_archives_give_back_every_page(spark, scratch):
     rows = [(1, "http://a.example/", "same"), (2, None, "same"), (3, "x\r\ny", None), (4, "u", ""), (5, "u", "é\r\n" * 9)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
@@ -173,6 +220,7 @@ def test_archives_give_back_every_page(spark, scratch):
     assert got == {1: (4, "revisit", 2), 2: (4, "response", None), 3: (0, "revisit", 4), 4: (0, "response", None),
                    5: (36, "response", None)}
     assert {bytes(r.payload) for r in back.collect()} == {b"same", b"", "é\r\n".encode() * 9}
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", r.fields["warc-date"]) for r in back.collect())
 
 
 def test_archives_of_repeated_pages_and_pages_without_id(spark, scratch):
