@@ -1,30 +1,31 @@
 """Judging URLs by listed rules, and by templates learnt from labelled pages.
 
-The paths of a host form a tree of segments.  From the root down, a node with many
-branches is taken to hold a variable part, and its branches become ``*``, but for
-those whose labels differ from the others' by more than chance.  Few branches are
-kept apart under the same condition.  The
-resulting templates are rejected if too few of their labelled pages are good.
+The paths of a host form a tree of segments.  From the root down, the branches of a
+node are taken for values of one variable segment, written ``*``, but for those whose
+labels differ from the others' by more than chance.  Of these, similar ones are merged.
+The resulting templates are rejected if too few of their labelled pages are good.
 """
 
 from __future__ import annotations
 
 import math
 import string
+from functools import reduce
 from itertools import count
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.operators.sizing import broadcast_if_small
 from loglens.session import reliable_checkpoint
 from loglens.tables import read_table
 
-#: Branches from which on a segment counts as variable.
-MOST_BRANCHES = 20
-#: Segments told apart in any case.  Further ones are, as long as good and bad pages
-#: share a template.
-DEPTH = 5
+#: How many times likelier, as a logarithm, a branch's labels must be with a share of
+#: good pages of their own than with that of the whole node.
+SURE = 7.0
+#: Steps between no good page and good pages only, in which branches count as similar.
+#: They are as wide as chance makes shares of equally many pages spread.
+BANDS = 5
 #: Rules of the page list: a host and path, for the host and its subdomains.
 PAGE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -47,74 +48,61 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def merge_branches(branches: pd.DataFrame, sure: float = 1.96) -> list[str]:
-    """A name for each branch (``segment, good, bad``) of one node.  Branches in
-    the order of their share of good pages join the group before them, unless the
-    two shares differ by more than ``sure`` standard errors."""
-    order = branches.assign(share=(branches["good"] + 1) / (branches["good"] + branches["bad"] + 2)).sort_values(
-        ["share", "segment"])
-    groups: list[list] = []
-    for at, good, bad in zip(order.index, order["good"], order["bad"]):
-        if groups:
-            _, g, b = groups[-1]
-            n, m = g + b, good + bad
-            both = (g + good + 1) / (n + m + 2)
-            if not n or not m or abs(g / n - good / m) <= sure * math.sqrt(both * (1 - both) * (1 / n + 1 / m)):
-                groups[-1] = [[*groups[-1][0], at], g + good, b + bad]
-                continue
-        groups.append([[at], good, bad])
-    name = pd.Series("*", index=branches.index)
-    if len(groups) > 1:
-        for members, _, _ in groups:
-            name[members] = "|".join(sorted(branches["segment"][members]))
-    return list(name)
-
-
-def stands_out(good: Column, bad: Column, all_good: Column, all_bad: Column, branches: Column) -> Column:
-    """Whether a branch's labels differ from those of the rest of its node.
-
-    By Chernoff's bound, chance alone makes any of the node's branches stand out in
-    less than one node of ten, however few labels a branch has.
-    """
-    n, rest = good + bad, all_good + all_bad - good - bad
-    share = (all_good - good + 1) / (rest + 2)
-    part = lambda k, p: F.when(k > 0, k * F.log(k / n / p)).otherwise(0.0)
-    return (n > 0) & (rest > 0) & (part(good, share) + part(bad, 1 - share) > F.log(branches) + 3)
+def _gain(good: Column, bad: Column, all_good: Column, all_bad: Column) -> Column:
+    """Log-likelihood of labels by their own share of good pages, over that by the node's."""
+    part = lambda k, whole: F.when(k > 0, k * F.log(k / (good + bad) * (all_good + all_bad) / whole)).otherwise(0.0)
+    return part(good, all_good) + part(bad, all_bad)
+
+
+def stands_out(good: Column, bad: Column, all_good: Column, all_bad: Column) -> Column:
+    """Whether a branch's labels differ from those of the rest of its node.  How many
+    branches the rest consists of makes no difference."""
+    return _gain(good, bad, all_good, all_bad) + _gain(all_good - good, all_bad - bad, all_good, all_bad) > SURE
+
+
+def distinct_branches(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``host, template, _segment, _name`` of the branches that stand out in their node.
+    Similar ones share the name of the first, with a ``+``."""
+    key = ["host", "template"]
+    good, bad = F.col("good"), F.col("bad")
+    band = F.round(F.asin(F.sqrt(good / (good + bad))) * (2 * (BANDS - 1) / math.pi)).cast("int")
+    apart = rows.join(broadcast_if_small(nodes), key).where(stands_out(good, bad, F.col("all_good"), F.col("all_bad"))).select(
+        *key, "_segment", band.alias("band"))
+    groups = apart.groupBy(*key, "band").agg(F.min("_segment").alias("first"), F.count("*").alias("n"))
+    name = F.replace(F.replace("first", F.lit("*"), F.lit("%2A")), F.lit("+"), F.lit("%2B"))
+    return apart.join(groups, [*key, "band"]).select(
+        *key, "_segment", F.concat(name, F.when(F.col("n") > 1, "+").otherwise("")).alias("_name"))
 
 
 def path_templates(pages: DataFrame) -> DataFrame:
     """``pages`` (``host, path, good``) with the ``template`` of each path.
 
     ``good`` is true, false, or null where there is no label.  Only counts for each
-    branch are shuffled, and a node is handed to a task only if it has at most
-    MOST_BRANCHES, so a host may hold any share of the rows.  The branches of wider
-    nodes are compared one by one with the node's sums.
+    branch are shuffled, so a host may hold any share of the rows.  A path is followed
+    as long as the labels in its node could still be told apart; what is left of it
+    then becomes one ``*``.
     """
-    steps = F.filter(F.split("path", "/"), lambda x: x != "")
-    rows = pages.withColumn("_steps", steps).withColumn("template", F.lit(""))
-    schema = "host string, template string, _segment string, _name string"
-
-    def name(pdf: pd.DataFrame) -> pd.DataFrame:
-        names = merge_branches(pdf.rename(columns={"_segment": "segment"}))
-        return pdf[["host", "template", "_segment"]].assign(_name=names)
-
+    key = ["host", "template"]
+    rows = pages.withColumn("_steps", F.filter(F.split("path", "/"), lambda x: x != "")).withColumn("template", F.lit(""))
+    ready = []
     for depth in count():
         rows = reliable_checkpoint(rows.withColumn("_segment", F.get("_steps", F.lit(depth))))
-        if depth >= DEPTH and rows.where("_segment is not null").groupBy("host", "template").agg(
-                F.min("good").alias("worst"), F.max("good").alias("best")).where("worst <> best").isEmpty():
-            return rows.drop("_steps", "_segment")
-        branches = rows.where("_segment is not null").groupBy("host", "template", "_segment").agg(
-            F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
-        nodes = branches.groupBy("host", "template").agg(
-            F.count("*").alias("branches"), F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
-        few = nodes.where(F.col("branches") <= MOST_BRANCHES).select("host", "template")
-        apart = branches.join(nodes.where((F.col("branches") > MOST_BRANCHES) & (F.col("all_good") + F.col("all_bad") > 0)),
-                              ["host", "template"]).where(stands_out(*map(F.col, ("good", "bad", "all_good", "all_bad", "branches"))))
-        named = branches.join(few, ["host", "template"]).groupBy("host", "template").applyInPandas(name, schema).union(
-            apart.select("host", "template", "_segment", F.col("_segment").alias("_name")))
-        rows = rows.join(named, ["host", "template", "_segment"], "left").withColumn(
-            "template", F.when(F.col("_segment").isNull(), F.col("template")).otherwise(
-                F.concat("template", F.lit("/"), F.coalesce("_name", F.lit("*"))))).drop("_segment", "_name")
+        branches = reliable_checkpoint(rows.where("_segment is not null and good is not null").groupBy(*key, "_segment").agg(
+            F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")))
+        nodes = branches.groupBy(*key).agg(F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
+        # the most that a branch can stand out is by holding all good or all bad pages
+        nodes = reliable_checkpoint(nodes.where(stands_out(F.col("all_good"), F.lit(0), F.col("all_good"), F.col("all_bad"))))
+        rest = F.when(F.col("_segment").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/*")))
+        if nodes.isEmpty():
+            ready.append(rows.withColumn("template", rest))
+            return reduce(DataFrame.union, ready).drop("_steps", "_segment")
+        marked = rows.join(broadcast_if_small(nodes.select(*key, F.lit(True).alias("_open"))), key, "left").select(
+            *rows.columns, (F.col("_open").isNotNull() & F.col("_segment").isNotNull()).alias("_open"))
+        ready.append(marked.where("not _open").drop("_open").withColumn("template", rest))
+        named = reliable_checkpoint(distinct_branches(branches, nodes))
+        rows = marked.where("_open").join(broadcast_if_small(named), [*key, "_segment"], "left").withColumn(
+            "template", F.concat("template", F.lit("/"), F.coalesce("_name", F.lit("*")))).select(
+            *[c for c in rows.columns if c != "_segment"])
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], least: float = 0.5, prior_weight: float = 10.0) -> DataFrame:

@@ -257,6 +257,27 @@ def test_a_bad_section_is_blocked_however_many_and_deep_the_sections_are(spark,
     assert {r.page_id for r in got} == {700 + i for i in range(20)}
 
 
+def test_similar_sections_are_merged_whatever_else_the_host_has(spark):
+    """Three bad sections, two of them mostly; up to 400 others change nothing for them."""
+    bad = {"ads": 0, "casino": 3, "pills": 3}
+    for others in (3, 20, 21, 400):
+        rows = [(s, f"http://h.example/{s}/{i}", i < bad.get(s, 30)) for s in [*bad, *(f"s{k}" for k in range(others))]
+                for i in range(30)]
+        df = spark.createDataFrame(rows, "page_id string, url string, good boolean")
+        got = {(r.page_id, r.template, r.verdict) for r in url_filter.judge_urls(df, {}).collect()}
+        assert {x for x in got if x[0] in bad} == {("ads", "/ads/*", "block"), ("casino", "/casino+/*", "block"),
+                                                   ("pills", "/casino+/*", "block")}
+        assert {v for s, _, v in got if s not in bad} == {"allow"}
+
+
+def test_urls_without_rows_labels_or_once_more(spark):
+    schema = "page_id long, url string, good boolean"
+    assert url_filter.judge_urls(spark.createDataFrame([], schema), url_filter.PAGE_RULES).collect() == []
+    rows = [(1, "http://h.example/a/b", None)] * 3 + [(None, "http://h.example/*/+", None), (2, None, None)]
+    got = url_filter.judge_urls(spark.createDataFrame(rows, schema), {}).collect()
+    assert Counter((r.page_id, r.verdict) for r in got) == {(1, "allow"): 3, (None, "allow"): 1, (2, "allow"): 1}
+
+
 def test_benchmark_items_are_found_also_when_a_word_differs(spark, docs, empty):
     items = [" ".join(words(40, 90)), " ".join(words(25, 91)), None, "", "two words"]
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
