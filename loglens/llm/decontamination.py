@@ -153,10 +153,11 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, shingle: int = 5, least
     null, matches nothing.
     Items are read in passes of ITEMS_A_PASS, so tasks hold a bounded number.
     """
-    clean = lambda df, key: df.select(F.col(key).cast("long"), F.lower("text").cast("binary").alias("text"))
+    # ids as text: a column of numbers with nulls would lose digits in pandas
+    clean = lambda df, key: df.select(F.col(key).cast("long").cast("string"), F.lower("text").cast("binary").alias("text"))
     docs, items = clean(docs, "doc_id"), clean(items, "item_id").where("text is not null")
     passes = max(1, -(-items.count() // ITEMS_A_PASS))
-    schema = "doc_id long, item_id long, similarity double, first_word long"
+    schema = "doc_id string, item_id string, similarity double, first_word long"
     found = None
     for k in range(passes):
         rows = [(i, _item_words(t)) for i, t in
@@ -175,7 +176,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, shingle: int = 5, least
 
         part = docs.mapInPandas(search, schema)
         found = part if found is None else found.union(part)
-    return docs.sparkSession.createDataFrame([], schema) if found is None else found
+    found = docs.sparkSession.createDataFrame([], schema) if found is None else found
+    return found.select(F.col("doc_id").cast("long"), F.col("item_id").cast("long"), "similarity", "first_word")
 
 
 def document_benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

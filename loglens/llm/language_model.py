@@ -174,8 +174,10 @@ def text_likelihoods(docs: DataFrame, network: Network, counts: DataFrame | None
             yield pd.DataFrame({"doc_id": pdf["doc_id"], "n_words": np.array(n, np.int64), "log_likelihood": np.array(total, float),
                                 "rare": pd.Series(rare, index=pdf.index, dtype=object)})
 
-    scored = (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-              .mapInPandas(score, "doc_id long, n_words long, log_likelihood double, rare array<long>"))
+    # ids as text: a column of numbers with nulls would lose digits in pandas
+    scored = (docs.select(F.col("doc_id").cast("long").cast("string"), F.col("text").cast("binary").alias("text"))
+              .mapInPandas(score, "doc_id string, n_words long, log_likelihood double, rare array<long>")
+              .withColumn("doc_id", F.col("doc_id").cast("long")))
     if least and not all_held:
         each = scored.withColumn("row", F.monotonically_increasing_id()).select(
             "row", "doc_id", "n_words", "log_likelihood", F.explode_outer("rare").alias("word"))

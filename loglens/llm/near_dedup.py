@@ -57,11 +57,13 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
                 else:
                     out.append((doc, 0, None, None, None))
             yield pd.DataFrame({k: pd.Series(v, dtype=t) for (k, t), v in zip(
-                (("doc_id", "Int64"), ("n_shingles", "int64"), ("set_a", "Int64"), ("set_b", "Int64"),
+                (("doc_id", object), ("n_shingles", "int64"), ("set_a", "Int64"), ("set_b", "Int64"),
                  ("signature", object)), zip(*out) if out else [[]] * 5)})
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInPandas(
-        run, "doc_id long, n_shingles long, set_a long, set_b long, signature binary")
+    # ids as text: a column of numbers with nulls would lose digits in pandas
+    return docs.select(F.col("doc_id").cast("long").cast("string"), F.col("text").cast("binary")).mapInPandas(
+        run, "doc_id string, n_shingles long, set_a long, set_b long, signature binary").withColumn(
+        "doc_id", F.col("doc_id").cast("long"))
 
 
 def forest_links(classes: DataFrame, least: float) -> DataFrame:

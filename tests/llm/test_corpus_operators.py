@@ -407,6 +407,18 @@ def test_packing_keeps_large_ids_beside_missing_ones(spark):
     assert {(r.doc_id, r.doc_tokens) for r in got} == {(None, 2), (big, 3), (big + 1, 1)}
 
 
+def test_large_ids_stay_exact_beside_missing_ones(spark):
+    big = (1 << 60) + 1
+    line = " ".join(words(60, 9))
+    docs = spark.createDataFrame([(None, line), (big, line), (big + 2, "other")], "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(None, line), (big, line)], "item_id long, text string")
+    ids = {None, big, big + 2}
+    assert {r.doc_id for r in near_dedup.near_duplicates(docs).collect()} == ids
+    assert {r.doc_id for r in language_model.text_likelihoods(docs, language_model.Network()).collect()} == ids
+    found = decontamination.benchmark_matches(docs, items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(a, b) for a in (None, big) for b in (None, big)}
+
+
 def test_packing_keeps_every_token_once(docs, empty):
     from tokenizers import Tokenizer
 
