@@ -56,9 +56,10 @@ def window_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mix(whole), np.minimum(least[:n], least[SPAN - reach:][:n])
 
 
-def spans(data: np.ndarray, piece: int = 1 << 20) -> tuple[np.ndarray, ...]:
+def spans(data: np.ndarray, later: bool = False, piece: int = 1 << 20) -> tuple[np.ndarray, ...]:
     """Start, number of windows, least hash and own hash of every span of a text.
-    Windows that occur twice close together are listed again, with 0 for both hashes."""
+    Windows that occur twice close together are listed again, with 0 for both hashes;
+    with ``later`` all but the first of them."""
     out = [np.empty((4, 0), np.int64)]
     for at in range(0, len(data) - WINDOW + 1, piece):
         whole, least = window_hashes(data[at:at + piece + WINDOW - 1])
@@ -73,7 +74,10 @@ def spans(data: np.ndarray, piece: int = 1 << 20) -> tuple[np.ndarray, ...]:
         order = np.sort(whole)
         again = order[1:][order[1:] == order[:-1]]
         if len(again):
-            first, last = _runs(np.isin(whole, again)).T
+            twice = np.isin(whole, again)
+            if later:
+                twice[np.unique(whole, return_index=True)[1]] = False
+            first, last = _runs(twice).T
             out.append(np.stack([first + at, last - first, 0 * first, 0 * first]))
     return tuple(np.concatenate(out, axis=1))
 
@@ -115,8 +119,9 @@ def suffix_order(s: np.ndarray, reach: int) -> np.ndarray:
     return out
 
 
-def repeated_windows(texts: list[bytes]) -> list[np.ndarray]:
-    """For each text a mask of its windows that also start elsewhere in the texts."""
+def repeated_windows(texts: list[bytes], later: bool = False) -> list[np.ndarray]:
+    """For each text a mask of its windows that also start elsewhere in the texts; with
+    ``later``, of those that started before."""
     size = np.array([len(t) for t in texts])
     data = np.frombuffer(b"".join(t + b"\0" for t in texts) + bytes(WINDOW), np.uint8)
     start = np.cumsum(size + 1) - size - 1
@@ -135,6 +140,9 @@ def repeated_windows(texts: list[bytes]) -> list[np.ndarray]:
         same = same[eight[order[same] + k] == eight[order[same - 1] + k]]
     found = np.zeros(len(text), bool)
     found[order[same]] = found[order[same - 1]] = True
+    if later and len(order):
+        heads = np.setdiff1d(np.arange(len(order)), same, assume_unique=True)
+        found[np.minimum.reduceat(order, heads)] = False
     return [found[a:a + max(0, n - WINDOW + 1)] for a, n in zip(start, size)]
 
 
@@ -151,15 +159,18 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
+def repeated_ranges(docs: DataFrame, later: bool = False) -> DataFrame:
     """``key, ranges`` for documents (``key, body``) that hold repeated windows: from
-    the place of one window (``start``) up to before another (``end``)."""
+    the place of one window (``start``) up to before another (``end``).
+
+    With ``later``, the first of equal windows by ``key`` and place is left out.  It lies
+    in the first of all spans that equal its own, which is the one that is sorted."""
 
     def find(batches):
         for pdf in batches:
             for at in range(0, len(pdf), 2000):
                 part = pdf.iloc[at:at + 2000]
-                found = [spans(as_bytes(t)) for t in part["body"]]
+                found = [spans(as_bytes(t), later) for t in part["body"]]
                 start, windows, least, own = (np.concatenate(x) for x in zip(*found))
                 yield pd.DataFrame({"key": np.repeat(part["key"].to_numpy(), [len(f[0]) for f in found]),
                                     "start": start, "windows": windows, "least": least, "own": own})
@@ -173,7 +184,11 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     kinds = distinct.groupBy("least").agg(F.count("*").alias("kinds"))
     distinct = _stored(distinct.join(kinds, "least").select("least", "own", "n", "kinds", "one.*"))
 
-    whole = (shared.join(distinct.where("n > 1").select("least", "own"), ["least", "own"]).union(
+    copies = shared.join(distinct.where("n > 1").select(
+        "least", "own", F.struct("key", "start").alias("first")), ["least", "own"])
+    if later:
+        copies = copies.where(F.struct("key", "start") != F.col("first"))
+    whole = (copies.select("least", "own", "key", "start", "windows").union(
         every.where(inner).select("least", "own", "key", "start", "windows"))
         .select("key", "start", (F.col("start") + F.col("windows")).alias("end")))
     asked = distinct.where("kinds > 1")
@@ -190,8 +205,10 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         .mapInPandas(cut, "key long, start int, least long, n long, kinds long, text binary"))
 
     def sort(pdf: pd.DataFrame) -> pd.DataFrame:
+        if later:
+            pdf = pdf.drop_duplicates(["key", "start"]).sort_values(["key", "start"])
         rows = [(key, start + a, start + b) for key, start, n, mask in
-                zip(pdf["key"], pdf["start"], pdf["n"], repeated_windows(list(pdf["text"]))) if n == 1
+                zip(pdf["key"], pdf["start"], pdf["n"], repeated_windows(list(pdf["text"]), later)) if later or n == 1
                 for a, b in _runs(mask)]
         return pd.DataFrame(rows, columns=["key", "start", "end"])
 
@@ -199,11 +216,11 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     task = F.when(F.col("kinds") > SPANS_A_TASK, F.col("least")).otherwise(F.pmod(F.hash("least"), F.lit(tasks)))
     parts = (texts.where(F.col("kinds") <= CROWD).withColumn("task", task)
              .groupBy("task").applyInPandas(sort, "key long, start int, end int"))
-    found = whole.union(parts).union(_crowded(texts.where(F.col("kinds") > CROWD)))
+    found = whole.union(parts).union(_crowded(texts.where(F.col("kinds") > CROWD), later))
     return found.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
 
-def _crowded(texts: DataFrame) -> DataFrame:
+def _crowded(texts: DataFrame, later: bool) -> DataFrame:
     """Repeated windows of spans that too many others share a least hash with: a row
     for each window, so that any number of them spreads over all tasks."""
 
@@ -214,23 +231,29 @@ def _crowded(texts: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"own": own, "key": key, "start": start + np.arange(len(own), dtype=np.int32), "n": n})
 
     each = texts.mapInPandas(windows, "own long, key long, start int, n long")
-    twice = each.groupBy("own").count().where("count > 1").select("own")
-    return each.where("n = 1").join(twice, "own").select("key", "start", (F.col("start") + 1).alias("end"))
+    place = F.struct("key", "start")
+    twice = each.groupBy("own").agg(F.count("*").alias("count"), F.min(place).alias("first")).where("count > 1")
+    return (each.join(twice.drop("count"), "own").where(place != F.col("first") if later else F.col("n") == 1)
+            .select("key", "start", (F.col("start") + 1).alias("end")))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, keep_one: bool = False) -> DataFrame:
     """``docs`` without the bytes that a repeated 200-byte string covers.
 
     Adds ``n_bytes, n_removed, n_spans`` and ``kept``, the remaining bytes of
     ``text`` in UTF-8; columns of these names are replaced.  All occurrences go,
     the first one too.  Matches never cross documents; a text below 200 bytes stays
     as it is, and a null one counts as empty.
+
+    With ``keep_one`` one occurrence of each string stays, so that every byte that goes
+    is still found in the same surroundings elsewhere.  Rows that are equal in id and
+    text then count as one, and keep the same bytes.
     """
     own = ["n_bytes", "n_removed", "n_spans", "kept"]
     body = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     docs = docs.drop(*own)
     keyed = docs.withColumn("_body", body).withColumn("_key", F.xxhash64("doc_id", "_body"))
-    ranges = _stored(repeated_ranges(keyed.select(F.col("_key").alias("key"), F.col("_body").alias("body"))))
+    ranges = _stored(repeated_ranges(keyed.select(F.col("_key").alias("key"), F.col("_body").alias("body")), keep_one))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def keep(bodies: pd.Series, ranges: pd.Series) -> pd.DataFrame:
@@ -252,13 +275,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """The same columns and rows as ``docs``, with repeated passages cut from the
-    text.  Bytes of a character that was cut in two are dropped as well."""
+    text but for one copy.  Bytes of a character that was cut in two are dropped as
+    well."""
 
     @F.pandas_udf("string")
     def readable(kept: pd.Series) -> pd.Series:
         return kept.map(lambda b: bytes(b).decode("utf-8", "ignore"))
 
-    cut = remove_repeats(docs)
+    cut = remove_repeats(docs, keep_one=True)
     text = F.when(F.col("n_removed") > 0, readable("kept")).otherwise(F.col("text"))
     return cut.withColumn("text", text).select(*docs.columns)
 

@@ -131,6 +131,26 @@ def test_repeats_equal_brute_force(docs, empty, monkeypatch, crowd):
     assert suffix_dedup.without_repeated_passages(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize("crowd", [0, 20_000])
+def test_one_copy_of_each_passage_stays(docs, empty, monkeypatch, crowd):
+    """Every window of the input is still held once: its bytes are cut wherever it
+    started before, in the order of the rows' keys."""
+    monkeypatch.setattr(suffix_dedup, "CROWD", crowd)
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("b")).withColumn(
+        "key", F.xxhash64("doc_id", "b")).orderBy("key").collect()
+    seen, want = set(), {}
+    for r in rows:
+        body, gone = bytes(r.b), np.zeros(len(r.b), bool)
+        for i in range(len(body) - 199):
+            window = body[i:i + 200]
+            gone[i:i + 200] |= window in seen
+            seen.add(window)
+        want[r.doc_id] = as_bytes(body)[~gone].tobytes()
+    got = {r.doc_id: bytes(r.kept) for r in suffix_dedup.remove_repeats(docs, keep_one=True).collect()}
+    assert got == want
+    assert suffix_dedup.remove_repeats(empty, keep_one=True).collect() == []
+
+
 def test_jump_hash_moves_rows_only_into_a_new_shard(spark, docs, empty):
     keys = spark.range(3000)
     for n in (1, 7, 40):
