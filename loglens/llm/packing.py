@@ -13,9 +13,12 @@ import json
 import os
 import re
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,58 +29,65 @@ from loglens.tables import read_table
 
 #: Tokens by which lengths are told apart.
 GRAIN = 32
-#: Words, and pieces of words, whose ids a task remembers.
+#: Pieces of words whose ids a task remembers.
 REMEMBERED = 200_000
-#: What Python takes for white space and the tokenizer doesn't.
-_KEPT = re.compile("[\x1c-\x1f]")
-_WHITE = re.compile(r"[^\S\x1c-\x1f]+")
-#: Characters that both know for letters or not; about newer ones they may differ.
-_LATIN = re.compile("[\0-\u024f]*")
+#: Different words that are looked up together.
+TOGETHER = 20_000
+#: Bytes of documents that a task works on at a time.
+AT_ONCE = 16_000_000
+#: Stands between the ids of words; no id is as large.
+BETWEEN = b"\xff\xff"
+
+
+def _some_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = max(1, batch.num_rows * AT_ONCE // max(1, batch.nbytes))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
 
 
 class WordTokenizer:
-    """A tokenizer whose tokens never span white space, used word by word.  New words are
-    normalised and cut by the tokenizer's own pattern, so that each piece is looked up
-    once and remembered."""
+    """A tokenizer whose tokens never span white space, used once for each different word.
+    Words are cut by the tokenizer's own pattern, and the pieces that are new are looked up
+    together: the last token of a piece tells that it ends there."""
 
     def __init__(self, path: str):
-        from tokenizers import Regex, Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         self.whole = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
-        self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         with open(path, encoding="utf-8") as f:
             cut = json.load(f)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.cut, self.cut_any = regex.compile(cut), pre_tokenizers.Split(Regex(cut), "removed", invert=True)
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.whole.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u2").tobytes()
-
-    def _learn(self, words: list[str]) -> None:
-        plain = self.whole.normalizer.normalize_str(" ".join(words)).split(" ")
-        cut = [self.cut.findall(w) if _LATIN.fullmatch(w) else [p for p, _ in self.cut_any.pre_tokenize_str(w)] for w in plain]
-        if new := list({p for ps in cut for p in ps}.difference(self.pieces)):
-            # in this form a space is the letter G with a dot, which nothing else becomes
-            coded = self.as_bytes.pre_tokenize_str(" ".join(new))[0][0].split("\u0120")
-            lookup = self.whole.model.tokenize
-            self.pieces.update((p, np.array([t.id for t in lookup(c)], "<u2").tobytes()) for p, c in zip(new, coded))
-        pieces = self.pieces
-        self.words.update((w, b"".join([pieces[p] for p in ps])) for w, ps in zip(words, cut))
-
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        self.cut = regex.compile(f"{cut}| ")
+        # newer letters may be unknown to one of the two patterns, and special tokens are found before words are
+        special = [re.escape(t.content) for t in self.whole.get_added_tokens_decoder().values()]
+        self.odd = "|".join([r"[^\x00-\x{24f}]", *special])
+        self.ends = np.zeros(1 << 16, bool)
+        suffix = self.whole.model.end_of_word_suffix
+        self.ends[[i for token, i in self.whole.get_vocab().items() if token.endswith(suffix)]] = True
+        self.pieces = {" ": BETWEEN}
+
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self.whole.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u2")
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        odd = pc.match_substring_regex(words, self.odd)
+        cut = self.cut.findall(" ".join(pc.if_else(odd, "", words).to_pylist()).lower())
+        if len(self.pieces) > REMEMBERED:
+            self.pieces = {" ": BETWEEN}
+        if new := list(set(cut).difference(self.pieces)):
+            ids = self._whole(" ".join(new))
+            ends, ids = (2 * np.flatnonzero(self.ends[ids]) + 2).tolist(), ids.tobytes()
+            self.pieces.update((p, ids[a:b]) for p, a, b in zip(new, [0, *ends[:-1]], ends, strict=True))
+        found = pa.array(b"".join([self.pieces[p] for p in cut]).split(BETWEEN), pa.binary())
+        return pc.replace_with_mask(found, odd, pa.array([self._whole(w).tobytes() for w in words.filter(odd).to_pylist()], pa.binary()))
+
+    def __call__(self, texts: list[str | None] | pa.Array) -> list[bytes]:
         """The ids of each text as 16-bit numbers."""
-        for memory in (self.words, self.pieces):
-            if len(memory) > REMEMBERED:
-                memory.clear()
-        words = [[] if not t or any(s in t for s in self.special) else
-                 [w for w in _WHITE.split(t) if w] if _KEPT.search(t) else t.split() for t in texts]
-        if new := list({w for ws in words for w in ws}.difference(self.words)):
-            self._learn(new)
-        known = self.words
-        # special tokens are found before words are, so such texts take the plain way
-        return [b"".join([known[w] for w in ws]) if ws or not t else self._whole(t) for t, ws in zip(texts, words)]
+        words = pc.ascii_split_whitespace(pc.fill_null(pa.array(texts, pa.string()), ""))
+        each = words.flatten().dictionary_encode()
+        known = [self._words(each.dictionary.slice(at, TOGETHER)) for at in range(0, len(each.dictionary), TOGETHER)]
+        ids = pa.concat_arrays([pa.array([], pa.binary()), *known]).take(each.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
@@ -86,15 +96,12 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def run(batches):
         encode = WordTokenizer(tokenizer)  # and not kept for later tasks, with all that it remembers
         end = np.array([end_id], "<u2").tobytes()
-        for pdf in batches:
-            for at in range(0, len(pdf), 500):
-                part = pdf.iloc[at:at + 500]
-                ids = [x + end for x in encode(list(part["text"]))]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "tokens": [len(x) // 2 for x in ids], "ids": ids})
+        for part in _some_at_a_time(batches):
+            ids = [x + end for x in encode(part["text"])]
+            yield pa.record_batch({"doc_id": part["doc_id"], "tokens": pa.array([len(x) // 2 for x in ids], pa.int64()),
+                                   "ids": pa.array(ids, pa.binary())})
 
-    # ids travel as text: beside a null, pandas would round large numbers
-    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
-        run, "doc_id string, tokens long, ids binary").withColumn("doc_id", F.col("doc_id").cast("long"))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, tokens long, ids binary")
 
 
 def mixtures(bins: int) -> np.ndarray:
@@ -210,17 +217,18 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: int = 2) -
     by_row = pieces.groupBy("row").agg(F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces"))
 
     def cut_ids(batches):
-        for pdf in batches:
-            rows = []
-            for doc, tokens, ids, pieces in zip(pdf["doc_id"], pdf["tokens"], pdf["ids"], pdf["pieces"]):
-                for p in pieces:
-                    part = np.frombuffer(ids, "<u2")[p["start"]:p["start"] + p["length"]].astype("<u4").tobytes()
-                    rows.append((doc, p["start"], p["length"], zlib.crc32(part), tokens, p["sequence_id"], p["offset"], part))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"])
-
-    return tokens.join(by_row, "row").select(F.col("doc_id").cast("string"), "tokens", "ids", "pieces").mapInPandas(
-        cut_ids, "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
-                 "ids binary").withColumn("doc_id", F.col("doc_id").cast("long"))
+        for part in _some_at_a_time(batches):
+            doc = pc.list_parent_indices(part["pieces"])
+            start, size, sequence, offset = pc.list_flatten(part["pieces"]).flatten()
+            ids = [np.frombuffer(x.as_buffer(), "<u2") for x in part["ids"]]
+            cut = [ids[d][s:s + n].astype("<u4").tobytes() for d, s, n in zip(doc.to_pylist(), start.to_pylist(), size.to_pylist())]
+            yield pa.record_batch({
+                "doc_id": part["doc_id"].take(doc), "start": start, "length": size,
+                "ids_crc32": pa.array(map(zlib.crc32, cut), pa.int64()), "doc_tokens": part["tokens"].take(doc),
+                "sequence_id": sequence, "offset": offset, "ids": pa.array(cut, pa.binary())})
+
+    return tokens.join(by_row, "row").select("doc_id", "tokens", "ids", "pieces").mapInArrow(
+        cut_ids, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 
 def _running_total(df: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ import random
 import re
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -420,6 +422,26 @@ def test_ids_equal_the_tokenizers_own():
     assert [np.frombuffer(g, "<u2").tolist() for g in got] == [w.ids for w in want]
 
 
+def test_each_different_word_is_cut_once(monkeypatch):
+    """However many texts hold it, and in however few tokens the memory of pieces holds."""
+    monkeypatch.setattr(packing, "REMEMBERED", 10)
+    encode = packing.WordTokenizer(packing.default_tokenizer())
+    cut, seen = encode.cut, []
+    encode.cut = SimpleNamespace(findall=lambda text: seen.extend(text.split()) or cut.findall(text))
+    texts = [f"One two, w{i % 50} \u4e00 two," for i in range(2000)]
+    first, again = encode(texts), encode(texts)
+    assert first == again and len(set(first)) == 50
+    assert max(Counter(seen).values()) == 2 and len(seen) == 2 * 52
+
+
+def test_documents_are_packed_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(packing, "AT_ONCE", 5000)
+    rows = pa.record_batch({"text": ["x" * 100] * 300 + ["y" * 20_000]})
+    parts = list(packing._some_at_a_time([rows, rows.slice(0, 0)]))
+    assert max(p.num_rows for p in parts) < 50
+    assert pa.Table.from_batches(parts).to_pydict() == rows.to_pydict()
+
+
 def test_packing_keeps_large_ids_beside_missing_ones(spark):
     big = (1 << 60) + 1
     rows = spark.createDataFrame([(None, "a"), (big, "b c"), (big + 1, None)], "doc_id long, text string").coalesce(1)
