@@ -84,15 +84,21 @@ def person_file_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_key_terms(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` terms that set each document apart: frequent in it, rare elsewhere.
 
-    Document frequencies add up on the map side.  A term that nearly all documents
-    hold meets its one frequency row in a join that Spark splits where it is skewed.
+    A document's terms are counted where it is read, so that they move twice: to their
+    frequencies and back to their document.  A term that nearly all documents hold meets
+    its one frequency row in a join that Spark splits where it is skewed.
     """
-    terms = F.filter(F.split("text", "[ \n]+"), lambda t: t != "")
+    terms = F.array_sort(F.filter(F.split("text", "[ \n]+"), lambda t: t != ""))
     docs = read_table(spark, base_dir, "documents").select("doc_id", terms.alias("terms")).where(F.size("terms") > 0)
-    tf = docs.select("doc_id", F.explode("terms").alias("term")).groupBy("doc_id", "term").agg(F.count("*").alias("tf"))
-    df = docs.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").agg(F.count("*").alias("df"))
+    # equal terms stand together: each run begins where the term before is another, and ends where the next begins
+    starts = docs.withColumn("starts", F.expr("filter(sequence(0, size(terms) - 1), i -> i = 0 or terms[i] != terms[i - 1])"))
+    counted = starts.select("doc_id", F.expr("""inline(transform(starts, (at, k) -> struct(
+        terms[at] as term, cast(coalesce(get(starts, k + 1), size(terms)) - at as long) as n)))"""))
+    df = counted.groupBy("term").agg(F.count("*").alias("df"))
+    found = counted.join(df, "term").repartition("doc_id")
+    tf = found.groupBy("doc_id", "term", "df").agg(F.sum("n").alias("tf"))  # an id may stand for several documents
     score = F.round(F.col("tf") * F.log(F.lit(docs.count()) / F.col("df")), 6)
-    ranked = top_n_per_group(tf.join(df, "term").withColumn("score", score), ["doc_id"], [F.desc("score"), F.asc("term")], n)
+    ranked = top_n_per_group(tf.withColumn("score", score), ["doc_id"], [F.desc("score"), F.asc("term")], n)
     return ranked.select("doc_id", F.col("rank").cast("int").alias("rank"), "term", "tf", "df", "score")
 
 

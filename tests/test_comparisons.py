@@ -1,6 +1,7 @@
 """Jobs that compare records, against reference SQL and by hand."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -33,3 +34,13 @@ def test_trending_words_compare_with_the_calendar_day_before(spark):
     day = dt.date(2026, 11, 2)
     assert got == [("t", day, 1, "b", 2, 0.25), ("t", day, 2, "new�", 1, 0.25)]
     assert C.trending_words(df.limit(0)).collect() == []
+
+
+def test_terms_are_counted_before_they_are_shuffled(spark, tmp_path):
+    rows = [(1, "a b a\nc"), (1, "a"), (2, "c d"), (None, "d"), (3, " \n"), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = C.document_key_terms(spark, str(tmp_path))
+    assert {(r.doc_id, r.term, r.tf, r.df) for r in found.collect()} == {
+        (1, "a", 3, 2), (1, "b", 1, 1), (1, "c", 1, 2), (2, "c", 1, 2), (2, "d", 1, 2), (None, "d", 1, 2)}
+    plan = found._jdf.queryExecution().sparkPlan().toString() + found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(doc_id#\d+L?, term#", plan)
