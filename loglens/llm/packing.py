@@ -30,11 +30,11 @@ from loglens.tables import read_table
 #: Tokens by which lengths are told apart.
 GRAIN = 32
 #: Pieces of words whose ids a task remembers.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 #: Different words that are looked up together.
-TOGETHER = 20_000
+TOGETHER = 5_000
 #: Bytes of documents that a task works on at a time.
-AT_ONCE = 16_000_000
+AT_ONCE = 4_000_000
 #: Stands between the ids of words; no id is as large.
 BETWEEN = b"\xff\xff"
 

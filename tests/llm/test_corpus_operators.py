@@ -423,7 +423,6 @@ def test_ids_equal_the_tokenizers_own():
 
 
 def test_each_different_word_is_cut_once(monkeypatch):
-    """However many texts hold it, and in however few tokens the memory of pieces holds."""
     monkeypatch.setattr(packing, "REMEMBERED", 10)
     encode = packing.WordTokenizer(packing.default_tokenizer())
     cut, seen = encode.cut, []
