@@ -9,6 +9,7 @@ documents it leaves over are laid end to end and cut where a sequence is full.
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
@@ -29,14 +30,20 @@ from loglens.tables import read_table
 
 #: Tokens by which lengths are told apart.
 GRAIN = 32
-#: Pieces of words whose ids a task remembers.
-REMEMBERED = 400_000
+#: Words and pieces of words whose ids a task remembers.
+REMEMBERED = 600_000
+#: Letters that these words have in all.
+LETTERS = 10_000_000
 #: Different words that are looked up together.
 TOGETHER = 5_000
 #: Bytes of documents that a task works on at a time.
 AT_ONCE = 4_000_000
 #: Stands between the ids of words; no id is as large.
 BETWEEN = b"\xff\xff"
+#: Bytes that a byte-level vocabulary writes as the letters from U+0100 on; the others are their own letters.
+RENAMED = [*range(33), *range(127, 161), 173]
+#: The letter for each byte, but spaces stay: they stand between pieces.
+BYTE_LETTERS = "".join(chr(256 + RENAMED.index(b) if b in RENAMED and b != 32 else b) for b in range(256))
 
 
 def _some_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,13 +55,17 @@ def _some_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 class WordTokenizer:
     """A tokenizer whose tokens never span white space, used once for each different word.
-    Words are cut by the tokenizer's own pattern, and the pieces that are new are looked up
-    together: the last token of a piece tells that it ends there."""
+    New words are cut by the tokenizer's own pattern, and the pieces that are new are looked
+    up together: the last token of a piece tells that it ends there.  Words and pieces are
+    remembered side by side, as a piece that stands alone is cut to itself."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.whole = Tokenizer.from_file(path)
+        self.parts = Tokenizer(self.whole.model)  # for what is already cut and in byte letters
+        self.parts.pre_tokenizer = WhitespaceSplit()
         with open(path, encoding="utf-8") as f:
             cut = json.load(f)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.cut = regex.compile(f"{cut}| ")
@@ -64,22 +75,34 @@ class WordTokenizer:
         self.ends = np.zeros(1 << 16, bool)
         suffix = self.whole.model.end_of_word_suffix
         self.ends[[i for token, i in self.whole.get_vocab().items() if token.endswith(suffix)]] = True
-        self.pieces = {" ": BETWEEN}
+        self._forget()
 
-    def _whole(self, text: str) -> np.ndarray:
-        return np.array(self.whole.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u2")
+    def _forget(self) -> None:
+        self.known, self.letters = {" ": BETWEEN}, 0
 
-    def _words(self, words: pa.Array) -> pa.Array:
-        odd = pc.match_substring_regex(words, self.odd)
-        cut = self.cut.findall(" ".join(pc.if_else(odd, "", words).to_pylist()).lower())
-        if len(self.pieces) > REMEMBERED:
-            self.pieces = {" ": BETWEEN}
-        if new := list(set(cut).difference(self.pieces)):
-            ids = self._whole(" ".join(new))
+    @staticmethod
+    def _ids(tokenizer, text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u2")
+
+    def _learn(self, words: list[str]) -> None:
+        odd = pc.match_substring_regex(pa.array(words, pa.string()), self.odd).to_numpy(zero_copy_only=False).tolist()
+        plain = [w for w, o in zip(words, odd) if not o]
+        cut = self.cut.findall(" ".join(plain).lower())
+        if new := list(set(cut).difference(self.known)):
+            ids = self._ids(self.parts, codecs.charmap_decode(" ".join(new).encode(), "strict", BYTE_LETTERS)[0])
             ends, ids = (2 * np.flatnonzero(self.ends[ids]) + 2).tolist(), ids.tobytes()
-            self.pieces.update((p, ids[a:b]) for p, a, b in zip(new, [0, *ends[:-1]], ends, strict=True))
-        found = pa.array(b"".join([self.pieces[p] for p in cut]).split(BETWEEN), pa.binary())
-        return pc.replace_with_mask(found, odd, pa.array([self._whole(w).tobytes() for w in words.filter(odd).to_pylist()], pa.binary()))
+            self.known.update((p, ids[a:b]) for p, a, b in zip(new, [0, *ends[:-1]], ends, strict=True))
+        self.known.update(zip(plain, b"".join([self.known[p] for p in cut]).split(BETWEEN)))
+        self.known.update((w, self._ids(self.whole, w).tobytes()) for w, o in zip(words, odd) if o)
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        if len(self.known) > REMEMBERED or self.letters > LETTERS:
+            self._forget()
+        words = words.to_numpy(zero_copy_only=False).tolist()
+        if new := [w for w in words if w not in self.known]:
+            self._learn(new)
+            self.letters += sum(map(len, new))
+        return pa.array([self.known[w] for w in words], pa.binary())
 
     def __call__(self, texts: list[str | None] | pa.Array) -> list[bytes]:
         """The ids of each text as 16-bit numbers."""

@@ -433,6 +433,22 @@ def test_each_different_word_is_cut_once(monkeypatch):
     assert max(Counter(seen).values()) == 2 and len(seen) == 2 * 52
 
 
+def test_words_are_not_cut_again_for_later_texts():
+    encode = packing.WordTokenizer(packing.default_tokenizer())
+    cut, seen = encode.cut, []
+    encode.cut = SimpleNamespace(findall=lambda text: seen.extend(text.split()) or cut.findall(text))
+    first = encode(["One two, three", "two,"])
+    assert encode(["One two, three", "two,"]) == first and sorted(seen) == ["one", "three", "two,"]
+
+
+def test_long_words_are_forgotten_sooner(monkeypatch):
+    monkeypatch.setattr(packing, "LETTERS", 1000)
+    encode = packing.WordTokenizer(packing.default_tokenizer())
+    for i in range(20):
+        encode(["\u4e00" * 600 + str(i)])
+        assert sum(map(len, encode.known)) < 2000
+
+
 def test_documents_are_packed_a_few_at_a_time(monkeypatch):
     monkeypatch.setattr(packing, "AT_ONCE", 5000)
     rows = pa.record_batch({"text": ["x" * 100] * 300 + ["y" * 20_000]})
