@@ -11,6 +11,7 @@ from loglens.sinks.keyed_store import KeyedStore, SnapshotStore
 from loglens.sources.streams import landing_folder
 from loglens.streaming import weblog as stream_weblog
 from loglens.streaming import words as W
+from loglens.tables import stream_table
 from tests import brute
 from tests.support import assert_same_bag, duck
 
@@ -35,6 +36,14 @@ def test_touched_totals(spark, folder):
     assert_same_bag(W.touched_word_totals(spark, folder).collect(), expected)
 
 
+def test_touched_totals_are_counted_without_timestamps(spark, data_root, monkeypatch):
+    """Python takes several times as long over a timestamp as over a number."""
+    counted = []
+    monkeypatch.setattr(W, "merge_in_tasks", lambda df, *how: counted.append(dict(df.dtypes)) or df)
+    W.touched_totals(stream_table(spark, f"{data_root}/sf0.001", "text_lines"), "value", "arrived_at", 5)
+    assert counted == [{"batch_start": "bigint", "word": "string", "n": "bigint"}]
+
+
 def test_topic_running_counts(spark, folder):
     expected = brute.word_counts([w for _, _, w in brute.message_words(folder)])
     assert_same_bag(W.topic_running_word_counts(spark, folder).collect(), expected)
@@ -302,8 +311,6 @@ def test_snapshot_store_keeps_two_slots(spark, scratch):
 
 
 def test_stream_table_reads_a_folder_of_parts(spark, data_root, scratch):
-    from loglens.tables import stream_table
-
     src = spark.read.parquet(f"{data_root}/sf0.001/text_lines.parquet")
     src.repartition(3).write.parquet(f"{scratch}/tables/text_lines.parquet")
     got = W.line_running_word_counts(spark, f"{scratch}/tables").collect()
