@@ -149,6 +149,48 @@ def fit_scorer(x: np.ndarray, target: np.ndarray, steps: int = 400, rate: float
     return w
 
 
+def vote_counts(docs: DataFrame) -> DataFrame:
+    """``votes, n``: how many documents have each pattern of votes, also that without any.
+    To leave that out here would make Spark take every vote twice, once to filter by it."""
+
+    @F.pandas_udf("int")
+    def vote(texts: pd.Series) -> pd.Series:
+        return texts.map(votes, na_action=None).astype("int32")
+
+    return docs.select(vote(F.col("text").cast("binary")).alias("votes")).groupBy("votes").agg(F.count("*").alias("n"))
+
+
+def _fitted_weights(docs: DataFrame, fit_documents: int) -> np.ndarray | None:
+    """The scorer's weights; none if no document has votes."""
+
+    def shapes(batches):
+        for pdf in batches:
+            rows = [(v, word_shapes(t).astype(np.float16).tobytes()) for t in pdf["text"] if (v := votes(t))]
+            yield pd.DataFrame(rows, columns=["votes", "x"])
+
+    body = F.col("text").cast("binary").alias("text")
+    counts = vote_counts(docs).toPandas()
+    counts = counts[counts["votes"] > 0]
+    total = int(counts["n"].sum())
+    if not total:
+        return None
+    chance = dict(zip(counts["votes"], posteriors(counts["votes"].to_numpy(), counts["n"].to_numpy(float))))
+    place = F.pmod(F.xxhash64(F.col("text").cast("binary")), F.lit(1 << 30))
+    picked = (docs.where(place < int(min(1, 1.2 * fit_documents / total) * (1 << 30))).select(body)
+              .mapInPandas(shapes, "votes int, x binary").limit(fit_documents).toPandas())
+    if not len(picked):
+        return None
+    x = np.frombuffer(b"".join(picked["x"]), np.float16).reshape(-1, FEATURES).astype(np.float32)
+    return fit_scorer(x, picked["votes"].map(chance).to_numpy(np.float32))
+
+
+def _score(text: bytes | None, weights: np.ndarray | None) -> float:
+    x = word_shapes(text)
+    if not x.any():
+        return 0.0
+    return 1.0 if weights is None else float(1 / (1 + np.exp(-(x @ weights[:-1] + weights[-1]))))
+
+
 def quality_scores(docs: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> DataFrame:
     """``docs`` with a column ``quality_score``, the chance that the text is good.
 
@@ -157,51 +199,28 @@ def quality_scores(docs: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> DataF
     null or wordless text scores 0.  If no document has votes, all others
     score 1.  An existing column ``quality_score`` is replaced.
     """
-    body = F.col("text").cast("binary")
-
-    @F.pandas_udf("int")
-    def vote(texts: pd.Series) -> pd.Series:
-        return texts.map(votes, na_action=None).astype("int32")
-
-    @F.pandas_udf("binary")
-    def shapes(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: word_shapes(t).astype(np.float16).tobytes())
-
-    voted = docs.select(body.alias("text")).withColumn("votes", vote("text"))
-    counts = voted.groupBy("votes").agg(F.count("*").alias("n")).where("votes > 0").toPandas()
-    total = int(counts["n"].sum())
-    weights = None
-    if total:
-        chance = dict(zip(counts["votes"], posteriors(counts["votes"].to_numpy(), counts["n"].to_numpy(float))))
-        place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
-        picked = (docs.select(body.alias("text")).where(place < int(min(1, 1.2 * fit_documents / total) * (1 << 30)))
-                  .withColumn("votes", vote("text")).where("votes > 0")
-                  .select("votes", shapes("text").alias("x")).limit(fit_documents).toPandas())
-        if len(picked):
-            x = np.frombuffer(b"".join(picked["x"]), np.float16).reshape(-1, FEATURES).astype(np.float32)
-            weights = fit_scorer(x, picked["votes"].map(chance).to_numpy(np.float32))
+    weights = _fitted_weights(docs, fit_documents)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        def one(t):
-            x = word_shapes(t)
-            if not x.any():
-                return 0.0
-            return 1.0 if weights is None else float(1 / (1 + np.exp(-(x @ weights[:-1] + weights[-1]))))
-        return texts.map(one).astype(float)
+        return texts.map(lambda t: _score(t, weights)).astype(float)
 
-    return docs.withColumn("quality_score", score(body))
+    return docs.withColumn("quality_score", score(F.col("text").cast("binary")))
 
 
 def good_documents(docs: DataFrame, least: float = 0.2) -> DataFrame:
     """The rows of ``docs`` whose quality score is at least ``least``, with the score.
     Abusive texts are left out, however well they are written."""
+    weights = _fitted_weights(docs, FIT_DOCUMENTS)
 
     @F.pandas_udf("double")
-    def insults(texts: pd.Series) -> pd.Series:
-        return texts.map(abuse).astype(float)
+    def score(texts: pd.Series) -> pd.Series:
+        scores = texts.map(lambda t: _score(t, weights)).astype(float)
+        return scores.where([s >= least and abuse(t) < ABUSIVE for t, s in zip(texts, scores)])
 
-    return quality_scores(docs).where((F.col("quality_score") >= least) & (insults(F.col("text").cast("binary")) < ABUSIVE))
+    # not deterministic to Spark, which would else compute the score once to filter and again to return it
+    return (docs.withColumn("quality_score", score.asNondeterministic()(F.col("text").cast("binary")))
+            .where("quality_score is not null"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -151,6 +151,14 @@ def _runs(mask: np.ndarray) -> np.ndarray:
     return edge.reshape(-1, 2)
 
 
+def _covered(size: int, ranges: list[dict]) -> np.ndarray:
+    """A mask of the bytes that the windows in ``ranges`` cover."""
+    depth = np.zeros(size + 1, np.int64)
+    np.add.at(depth, [r["start"] for r in ranges], 1)
+    np.add.at(depth, [r["end"] + WINDOW - 1 for r in ranges], -1)
+    return np.cumsum(depth)[:-1] > 0
+
+
 def _stored(df: DataFrame) -> DataFrame:
     """``df`` as a table in the shared work folder, which takes a third of the space
     of a checkpoint."""
@@ -237,6 +245,14 @@ def _crowded(texts: DataFrame, later: bool) -> DataFrame:
             .select("key", "start", (F.col("start") + 1).alias("end")))
 
 
+def _with_ranges(docs: DataFrame, keep_one: bool) -> DataFrame:
+    """``docs`` with their bytes as ``_body`` and what repeats in them as ``_ranges``, null if nothing does."""
+    body = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    keyed = docs.withColumn("_body", body).withColumn("_key", F.xxhash64("doc_id", "_body"))
+    ranges = _stored(repeated_ranges(keyed.select(F.col("_key").alias("key"), F.col("_body").alias("body")), keep_one))
+    return keyed.join(ranges.select(F.col("key").alias("_key"), F.col("ranges").alias("_ranges")), "_key", "left")
+
+
 def remove_repeats(docs: DataFrame, keep_one: bool = False) -> DataFrame:
     """``docs`` without the bytes that a repeated 200-byte string covers.
 
@@ -249,11 +265,7 @@ def remove_repeats(docs: DataFrame, keep_one: bool = False) -> DataFrame:
     is still found in the same surroundings elsewhere.  Rows that are equal in id and
     text then count as one, and keep the same bytes.
     """
-    own = ["n_bytes", "n_removed", "n_spans", "kept"]
-    body = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    docs = docs.drop(*own)
-    keyed = docs.withColumn("_body", body).withColumn("_key", F.xxhash64("doc_id", "_body"))
-    ranges = _stored(repeated_ranges(keyed.select(F.col("_key").alias("key"), F.col("_body").alias("body")), keep_one))
+    docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def keep(bodies: pd.Series, ranges: pd.Series) -> pd.DataFrame:
@@ -262,29 +274,26 @@ def remove_repeats(docs: DataFrame, keep_one: bool = False) -> DataFrame:
             if own is None or not len(own):
                 rows.append((len(text), 0, 0, text))
                 continue
-            depth = np.zeros(len(text) + 1, np.int64)
-            np.add.at(depth, [r["start"] for r in own], 1)
-            np.add.at(depth, [r["end"] + WINDOW - 1 for r in own], -1)
-            gone = np.cumsum(depth)[:-1] > 0
+            gone = _covered(len(text), own)
             rows.append((len(text), int(gone.sum()), len(_runs(gone)), as_bytes(text)[~gone].tobytes()))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (keyed.join(ranges.withColumnRenamed("key", "_key"), "_key", "left")
-            .withColumn("_out", keep("_body", "ranges")).select(*docs.columns, "_out.*"))
+    return _with_ranges(docs, keep_one).withColumn("_out", keep("_body", "_ranges")).select(*docs.columns, "_out.*")
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """The same columns and rows as ``docs``, with repeated passages cut from the
     text but for one copy.  Bytes of a character that was cut in two are dropped as
-    well."""
+    well.  Only texts that lose something are sent to Python, and only once."""
 
     @F.pandas_udf("string")
-    def readable(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda b: bytes(b).decode("utf-8", "ignore"))
+    def readable(bodies: pd.Series, ranges: pd.Series) -> pd.Series:
+        return pd.Series([None if own is None else as_bytes(text)[~_covered(len(text), own)].tobytes().decode("utf-8", "ignore")
+                          for text, own in zip(bodies, ranges)], dtype=object)
 
-    cut = remove_repeats(docs, keep_one=True)
-    text = F.when(F.col("n_removed") > 0, readable("kept")).otherwise(F.col("text"))
-    return cut.withColumn("text", text).select(*docs.columns)
+    rows = _with_ranges(docs, keep_one=True)
+    cut = readable(F.when(F.col("_ranges").isNotNull(), F.col("_body")), "_ranges")
+    return rows.withColumn("text", F.coalesce(cut, "text")).select(*docs.columns)
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -153,6 +153,24 @@ def test_one_copy_of_each_passage_stays(docs, empty, monkeypatch, crowd):
     assert suffix_dedup.remove_repeats(empty, keep_one=True).collect() == []
 
 
+def test_cut_texts_are_readable_and_others_stay(spark):
+    """The passages are made up for the test."""
+    shared = "".join(chr(0x4E00 + i) for i in range(90))
+    rows = [(1, "a" + shared), (2, "bc" + shared + "é" * 3), (3, shared[:20]), (4, None), (5, ""), (6, shared), (7, shared)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    cut = {r.doc_id: bytes(r.kept).decode("utf-8", "ignore") for r in suffix_dedup.remove_repeats(df, keep_one=True).collect()}
+    got = {r.doc_id: r.text for r in suffix_dedup.without_repeated_passages(df).collect()}
+    assert got == cut | {4: None}
+    assert sum(got[i] != text for i, text in rows) == 3
+
+
+def test_a_task_runs_one_python_worker_at_a_time(docs):
+    """Each Python step in a task has a worker of its own, which holds its memory."""
+    for df in (suffix_dedup.without_repeated_passages(docs), quality.vote_counts(docs),
+               quality.good_documents(docs), quality.good_documents(docs).select("doc_id")):
+        assert df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_jump_hash_moves_rows_only_into_a_new_shard(spark, docs, empty):
     keys = spark.range(3000)
     for n in (1, 7, 40):
